@@ -1,0 +1,68 @@
+"""Joins whose small side is not known to be small.
+
+Fixed dimensions (companies, states, calendar days) have a size set by their
+seed and are broadcast directly.  A dimension derived from the data, such as
+surgeons, grows with it, so :func:`lookup_join` counts it first and broadcasts it
+only under a row limit.  Beyond the limit it uses a shuffle join in which the
+hot keys of the large side (keys holding more than one partition's share of
+rows) are salted: their rows are spread over ``salts`` sub-keys and the
+matching small-side rows are copied once per sub-key, so no single task
+receives a hot key whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paystar.operators.keys import default_partitions
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                broadcast_rows: int = BROADCAST_ROW_LIMIT, salts: int | None = None,
+                small_rows: int | None = None) -> DataFrame:
+    """Join ``big`` to ``small`` on equal ``keys`` (inner or left).
+
+    ``small`` may hold several rows per key; each ``big`` row then meets all of
+    them, as an ordinary equi-join does.  ``small_rows`` may pass a count that
+    is already known, saving one job."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how}")
+    keys = list(keys)
+    rows = small.count() if small_rows is None else small_rows
+    if rows <= broadcast_rows:
+        return big.join(F.broadcast(small), keys, how)
+    return salted_join(big, small, keys, how, salts)
+
+
+def hot_keys(big: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Keys holding at least 1/``partitions`` of ``big``'s rows.
+
+    There are at most ``partitions`` such keys, so the result is small by
+    construction and safe to broadcast."""
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hot_rows"))
+    total = big.count()
+    threshold = max(2, total // max(1, partitions))
+    return counts.filter(F.col("_hot_rows") >= threshold).select(*keys)
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                salts: int | None = None) -> DataFrame:
+    """Shuffle equi-join that spreads hot keys of ``big`` over ``salts`` tasks."""
+    keys = list(keys)
+    parts = default_partitions(big.sparkSession)
+    n_salts = salts or parts
+    hot = F.broadcast(hot_keys(big, keys, parts).withColumn("_is_hot", F.lit(True)))
+    b = (big.join(hot, keys, "left")
+         .withColumn("_salt", F.when(F.col("_is_hot"), F.floor(F.rand(17) * n_salts).cast("int"))
+                     .otherwise(F.lit(0)))
+         .drop("_is_hot"))
+    s = (small.join(hot, keys, "left")
+         .withColumn("_salt", F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(n_salts - 1)))
+                                        .otherwise(F.array(F.lit(0)))))
+         .drop("_is_hot"))
+    return b.join(s, keys + ["_salt"], how).drop("_salt")
