@@ -58,11 +58,8 @@ def _yearly_frames(spark, data_dir, cfg=CFG):
 
 
 def _all_year_frames(spark, data_dir):
-    """Program years 2018-2023: the legacy layout's years, then the current one's."""
-    legacy = _legacy(spark, data_dir)
-    general = _general(spark, data_dir)
-    return ([exports.select_program_years(legacy, [y]) for y in (2018, 2019, 2020)]
-            + [exports.select_program_years(general, [y]) for y in (2021, 2022, 2023)])
+    """Every row of both layouts: the older exports (2018-2020), then the current ones."""
+    return [_legacy(spark, data_dir), _general(spark, data_dir)]
 
 
 def _star(spark, data_dir, match=star.NAME_STATE):

@@ -25,9 +25,9 @@ def load_sql(name: str) -> str:
     if not includes:
         return body
     shared = ",\n".join(_read(i).strip() for i in includes)
-    if not body.upper().startswith("WITH"):
-        raise ValueError(f"{name}.sql must start with WITH to use includes")
-    return "WITH " + shared + ",\n" + body[4:].lstrip()
+    if body[:4].upper() == "WITH":
+        return "WITH " + shared + ",\n" + body[4:].lstrip()
+    return "WITH " + shared + "\n" + body
 
 
 def oracle_queries() -> dict[str, str]:

@@ -27,6 +27,8 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("header", True)
        .option("escape", '"')
        .option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("emptyValue", '""')
        .option("dateFormat", "yyyy-MM-dd")
        .csv(path))
@@ -39,6 +41,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
             .option("header", True)
             .option("escape", '"')
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
             .option("nullValue", None)
             .csv(path))
