@@ -1,6 +1,6 @@
 -- include: _star
 WITH fact AS (
-    SELECT CAST(row_number() OVER (ORDER BY record_id, surgeon_key) AS BIGINT) AS payment_key, * FROM star_ns)
+    SELECT CAST(row_number() OVER (ORDER BY record_id, surgeon_key, company_key, geo_key, date_key, payment_usd, payment_type, payment_year, payment_month, payment_quarter, device_name) AS BIGINT) AS payment_key, * FROM star_ns)
 SELECT 'dim_company' AS table_name, 'primary_key' AS rule, 'company_key' AS column, CAST(coalesce((SELECT sum(n) FROM (SELECT company_key, count(*) AS n FROM dim_company GROUP BY company_key) WHERE company_key IS NULL OR n > 1), 0) AS BIGINT) AS violations
 UNION ALL
 SELECT 'dim_surgeon' AS table_name, 'primary_key' AS rule, 'surgeon_key' AS column, CAST(coalesce((SELECT sum(n) FROM (SELECT surgeon_key, count(*) AS n FROM dim_surgeon GROUP BY surgeon_key) WHERE surgeon_key IS NULL OR n > 1), 0) AS BIGINT) AS violations

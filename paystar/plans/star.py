@@ -40,6 +40,12 @@ FACT_COLUMNS = ("payment_key", "company_key", "surgeon_key", "geo_key", "date_ke
                 "payment_type", "payment_year", "payment_month", "payment_quarter", "device_name",
                 "record_id")
 
+# payment_key order: record id, then surgeon key, then every other fact column,
+# so that only fully identical rows are interchangeable and reruns give the
+# same keys.
+FACT_KEY_ORDER = ("record_id", "surgeon_key", "company_key", "geo_key", "date_key", "payment_usd",
+                  "payment_type", "payment_year", "payment_month", "payment_quarter", "device_name")
+
 STAR_VIEW_COLUMNS = ("payment_key", "record_id", "payment_usd", "payment_type", "payment_year",
                      "payment_month", "payment_quarter", "device_name", "full_date", "company_name",
                      "is_focal", "surgeon_key", "surgeon_name", "specialty", "city", "state",
@@ -187,10 +193,11 @@ def star_rows(staging: DataFrame, dims: Dimensions, match: str = NAME_STATE,
 
 
 def build_fact(staging: DataFrame, dims: Dimensions, match: str = NAME_STATE) -> DataFrame:
-    """The payment fact with ``payment_key`` numbered 1..n by (record_id, surgeon_key)."""
+    """The payment fact with ``payment_key`` numbered 1..n by (record_id,
+    surgeon_key), ties broken by the other fact columns."""
     rows = star_rows(staging, dims, match, surgeon_attributes=False)
     fact = rows.select(*[c for c in FACT_COLUMNS if c != "payment_key"])
-    keyed = assign_keys(fact, ["record_id", "surgeon_key"], "payment_key")
+    keyed = assign_keys(fact, list(FACT_KEY_ORDER), "payment_key")
     return keyed.select(*FACT_COLUMNS)
 
 
@@ -209,5 +216,5 @@ def star_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
 def keyed_star_view(staging: DataFrame, dims: Dimensions, match: str = NAME_STATE) -> DataFrame:
     """Star view rows with ``payment_key``, built in one pass of lookups."""
     rows = star_rows(staging, dims, match)
-    keyed = assign_keys(rows, ["record_id", "surgeon_key"], "payment_key")
+    keyed = assign_keys(rows, list(FACT_KEY_ORDER), "payment_key")
     return keyed.select(*STAR_VIEW_COLUMNS)
