@@ -1,0 +1,8 @@
+"""Streaming: none.
+
+Payment exports arrive as yearly files and every load is a full refresh, so the
+pipeline has no unbounded input, watermark or state to keep.  The scheduled
+refresh (:mod:`paystar.plans.refresh`) reruns idempotently instead.  This
+package is where an incremental file source would live if exports ever arrived
+continuously.
+"""
