@@ -26,6 +26,7 @@ from paystar.sources import exports, sinks
 
 CFG: PipelineConfig = DEFAULT_CONFIG
 OUTPUT_ROOT_CONF = "spark.paystar.outputRoot"
+STAGING_TABLE = "raw.raw_payments"
 
 
 def output_root(spark: SparkSession, job: str) -> str:
@@ -204,14 +205,15 @@ def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole yearly ingest (2021-2023); returns the stored staging rows."""
-    run = ingest.run_ingest(_yearly_frames(spark, data_dir), output_root(spark, "ingest_payments"), CFG, None)
+    run = ingest.run_ingest(_yearly_frames(spark, data_dir), output_root(spark, "ingest_payments"), CFG,
+                            STAGING_TABLE)
     return run.staging
 
 
 def ingest_all_program_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest widened to program years 2018-2023 over both header layouts."""
     run = ingest.run_ingest(_all_year_frames(spark, data_dir),
-                            output_root(spark, "ingest_all_program_years"), CFG, None)
+                            output_root(spark, "ingest_all_program_years"), CFG, STAGING_TABLE)
     return run.staging
 
 
@@ -219,7 +221,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest starting from raw export lines."""
     lines = _table(spark, data_dir, "payment_export_lines")
     frames = exports.parse_export_layouts(lines, CFG.years)
-    run = ingest.run_ingest(frames, output_root(spark, "ingest_export_files"), CFG, None)
+    run = ingest.run_ingest(frames, output_root(spark, "ingest_export_files"), CFG, STAGING_TABLE)
     return run.staging
 
 
@@ -234,7 +236,8 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the staging table with the staged rows; report the count read back."""
     staged = _staged(spark, data_dir).select(*C.STAGING_COLUMNS)
-    rows = sinks.replace_table(staged, sinks.staging_path(output_root(spark, "load_staging_table")))
+    rows = sinks.replace_table(staged, sinks.staging_path(output_root(spark, "load_staging_table")),
+                               STAGING_TABLE)
     return spark.createDataFrame([(rows,)], "rows_loaded bigint")
 
 

@@ -31,8 +31,11 @@ def _round1(num: Column, den: Column) -> Column:
 
 
 def year_frames(exports_df: DataFrame, years: Sequence[int]) -> list[DataFrame]:
-    """One frame per program year of an export table, standing for one file each."""
-    return [exports.select_program_years(exports_df, [y]) for y in years]
+    """The rows of the given program years of one export table, as one frame.
+
+    A table has one header layout, so its years share one scan (with the year
+    filter pushed into it) rather than one scan per year."""
+    return [exports.select_program_years(exports_df, years)]
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

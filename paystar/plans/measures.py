@@ -141,10 +141,11 @@ def market_share(star: DataFrame, company: str | None = None) -> DataFrame:
     return out if company is None else out.filter(F.col("company_name") == company)
 
 
-def surgeon_rank_by_total(star: DataFrame) -> DataFrame:
+def surgeon_rank_by_total(star: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Surgeon rows ranked by total within each company and year."""
-    totals = star.groupBy("company_name", "payment_year", "surgeon_key").agg(
-        F.min("surgeon_name").alias("surgeon_name"), F.sum("payment_usd").alias("total_usd"))
+    # A surgeon key has one name, so the name is a grouping key, not a minimum.
+    totals = star.groupBy("company_name", "payment_year", "surgeon_key", "surgeon_name", *extra_keys).agg(
+        F.sum("payment_usd").alias("total_usd"))
     return rank_within(totals, COMPANY_YEAR, "total_usd", "surgeon_rank", tiebreak=["surgeon_key"])
 
 

@@ -52,10 +52,10 @@ def leaderboard(star: DataFrame, company: str = "Stryker", year: int = 2023) ->
     """The company's surgeons in ``year`` ranked by total, with the share of
     each payment type in each surgeon's total."""
     rows = star.filter((F.col("company_name") == company) & (F.col("payment_year") == year))
-    ranked = measures.surgeon_rank_by_total(rows)
+    # Name and state belong to the surgeon key, so they ride along as keys.
+    ranked = measures.surgeon_rank_by_total(rows, extra_keys=("state",))
     shares = measures.type_shares(rows, ["surgeon_key"], PAYMENT_TYPES)
-    names = rows.groupBy("surgeon_key").agg(F.min("state").alias("state"))
-    out = ranked.join(shares, "surgeon_key").join(names, "surgeon_key")
+    out = ranked.join(shares, "surgeon_key")
     return out.select("surgeon_key", "surgeon_name", "state", "total_usd", "surgeon_rank",
                       *[F.col(f"`_pct_{t}`").alias(name) for t, name in TYPE_SHARE_COLUMNS])
 

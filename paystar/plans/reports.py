@@ -37,17 +37,30 @@ def surgeon_summary(star: DataFrame, year: int | None = 2023) -> DataFrame:
 
     Surgeons group by name, specialty, state, city and hospital compared
     upper-cased with trailing blanks removed (not by NPI or key), showing the
-    smallest original spelling."""
+    smallest original spelling.
+
+    The payment rows are first reduced per surgeon row and payment type with a
+    hash aggregate (fixed-width buffers only; a surgeon row's text is the same
+    on all its payments, so it rides along as grouping keys).  Only those
+    reduced rows reach the final grouping, whose smallest-spelling minimums
+    need a sort-based aggregate."""
     rows = star if year is None else star.filter(F.col("payment_year") == year)
+    per_type = rows.groupBy("surgeon_key", *SUMMARY_TEXT, "region", "sales_district", "company_name",
+                            "payment_year", "payment_type").agg(
+        F.sum("payment_usd").alias("_paid"),
+        F.count(F.lit(1)).alias("_count"),
+        F.max("payment_usd").alias("_largest"),
+        F.min("full_date").alias("_first"),
+        F.max("full_date").alias("_last"))
     keys = [match_key(F.col(c)).alias(f"_g_{c}") for c in SUMMARY_TEXT]
-    g = rows.groupBy(*keys, "region", "sales_district", "company_name", "payment_year").agg(
+    g = per_type.groupBy(*keys, "region", "sales_district", "company_name", "payment_year").agg(
         *[F.min(c).alias(c) for c in SUMMARY_TEXT],
-        F.sum("payment_usd").alias("total_paid"),
-        F.count(F.lit(1)).alias("payment_count"),
+        F.sum("_paid").cast("decimal(24,2)").alias("total_paid"),
+        F.sum("_count").alias("payment_count"),
         F.countDistinct("payment_type").alias("payment_type_count"),
-        F.max("payment_usd").alias("largest_single_payment"),
-        F.min("full_date").alias("first_payment_date"),
-        F.max("full_date").alias("most_recent_payment"))
+        F.max("_largest").alias("largest_single_payment"),
+        F.min("_first").alias("first_payment_date"),
+        F.max("_last").alias("most_recent_payment"))
     g = g.withColumn("relationship_months",
                      month_boundaries_between(F.col("first_payment_date"), F.col("most_recent_payment")))
     return g.select(*SUMMARY_COLUMNS)

@@ -120,10 +120,12 @@ def build_dim_surgeon(staging: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG)
 
     Rows equal in all six columns (upper-cased, trailing blanks removed) form
     one surgeon row showing the smallest original spelling of each column.
-    ``surgeon_key`` follows ascending compared values.  The grouping shuffles
-    only distinct rows per map task (partial aggregation), so a hot surgeon
-    never reaches one reducer in full."""
-    keyed = surgeon_candidates(staging, cfg).select(
+    ``surgeon_key`` follows ascending compared values.  Payments are first
+    reduced to distinct spellings with a hash aggregate, so a hot surgeon
+    reaches the shuffle once per map task, and the smallest-spelling grouping
+    runs on those few rows only."""
+    spellings = surgeon_candidates(staging, cfg).select(*SURGEON_COLUMNS).distinct()
+    keyed = spellings.select(
         *[match_key(F.col(c)).alias(f"_k_{c}") for c in SURGEON_COLUMNS], *SURGEON_COLUMNS)
     distinct = keyed.groupBy(*[f"_k_{c}" for c in SURGEON_COLUMNS]).agg(
         *[F.min(c).alias(c) for c in SURGEON_COLUMNS])

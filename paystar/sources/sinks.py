@@ -73,13 +73,29 @@ def replace_table(df: DataFrame, path: str, table: str | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if table:
-        if "." in table:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{table.split('.', 1)[0]}`")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quoted(table)} USING parquet LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
+        register_table(spark, table, path)
+        return spark.table(table).count()
     return spark.read.parquet(path).count()
 
 
+def register_table(spark: SparkSession, table: str, path: str) -> None:
+    """Register ``table`` (``namespace.name``) as an external Parquet table over
+    ``path``, creating the namespace if absent.  An external entry pointing
+    elsewhere is re-pointed (dropping an external entry removes no data); a
+    managed table of that name is left alone and raises."""
+    if "." in table:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{table.split('.', 1)[0]}`")
+    if spark.catalog.tableExists(table):
+        info = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table)}").collect()
+        details = {r[0]: r[1] for r in info}
+        if details.get("Type", "").upper() != "EXTERNAL":
+            raise RuntimeError(f"{table} is a managed table; refusing to replace it")
+        if details.get("Location", "").rstrip("/").replace("file:", "") != path.rstrip("/").replace("file:", ""):
+            spark.sql(f"DROP TABLE {_quoted(table)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quoted(table)} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def _quoted(table: str) -> str:
     return ".".join(f"`{p}`" for p in table.split("."))
 

@@ -77,3 +77,25 @@ def test_union_by_name_renames_older_headers(spark):
     out = {r.Record_ID: r for r in exports.union_source_years([current, older]).collect()}
     assert (out["2"].Covered_Recipient_First_Name, out["2"].Covered_Recipient_Specialty_1) == ("Bo", "Spine")
     assert out["1"].Physician_NPI is None and out["2"].Physician_NPI == "99"
+
+
+def test_ingest_from_export_files_matches_reference_sql(spark, data_root):
+    """Records parsed by brute force, cleaned by the ingest's reference SQL, equal
+    the Spark ingest that starts from raw lines."""
+    import duckdb
+    import pandas as pd
+
+    from oracle_compare import normalise
+    from paystar import jobs
+    from paystar.plans.oracle import load_sql
+
+    folder = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(os.path.join(folder, "payment_export_lines.parquet"))
+    rows = lines.collect()
+    header = next(csv.reader([bytes(r["line_bytes"]).decode("latin-1") for r in rows if r["line_number"] == 1]))
+    records = pd.DataFrame([r[2:] for r in brute_force_records(rows)], columns=header, dtype="object")
+    con = duckdb.connect()
+    con.register("general_payments", records)
+    want = con.sql(load_sql("ingest_payments")).fetchall()
+    got = jobs.ingest_export_files(spark, folder).collect()
+    assert normalise(got) == normalise(want)
