@@ -49,8 +49,11 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column | str], name: str,
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or default_partitions(spark)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # A last tiebreaker spreads rows equal on the whole sort key (for example
+    # many copies of one record) over partitions; such rows are interchangeable.
+    tied = df.withColumn("_ktie", F.monotonically_increasing_id())
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by] + [F.col("_ktie")]
+    ordered = tied.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).drop("_ktie")
     stable = ordered.checkpoint(eager=True)
     positioned = (stable
                   .withColumn("_kpart", F.spark_partition_id())

@@ -11,6 +11,7 @@ resolved per frame and never once for the combined rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +24,8 @@ from paystar.config import DEFAULT_CONFIG, PipelineConfig
 from paystar.operators import clean
 from paystar.sources import exports, sinks
 
+log = logging.getLogger(__name__)
+
 
 def _round1(num: Column, den: Column) -> Column:
     """num x 100 / den rounded half up to 1 decimal, exactly; null when den is 0."""
@@ -59,8 +62,9 @@ def staging_rows(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONF
     return union_all([clean.clean_and_validate(clean.filter_orthopedic(f, cfg), cfg) for f in frames])
 
 
-def null_audit(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Missing-value percentage of every column, highest first.
+def null_audit(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG, top: int | None = None) -> DataFrame:
+    """Missing-value percentage of every column, highest first (the ``top``
+    highest only, when given).
 
     A value is missing when null or one of the configured missing tokens.  All
     columns are measured in one aggregation pass, then unpivoted to
@@ -75,11 +79,12 @@ def null_audit(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFra
         "_rows",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("missing"))
                             for i, c in enumerate(cols)])).alias("m"))
-    return (stacked.select(
-                F.col("m.column").alias("column"),
-                F.when(F.col("_rows") > 0,
-                       F.col("m.missing").cast("double") * 100.0 / F.col("_rows").cast("double")).alias("null_pct"))
-            .orderBy(F.col("null_pct").desc_nulls_last()))
+    out = (stacked.select(
+               F.col("m.column").alias("column"),
+               F.when(F.col("_rows") > 0,
+                      F.col("m.missing").cast("double") * 100.0 / F.col("_rows").cast("double")).alias("null_pct"))
+           .orderBy(F.col("null_pct").desc_nulls_last(), "column"))
+    return out if top is None else out.limit(top)
 
 
 def ingest_funnel(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -179,7 +184,13 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
     kept = orthopedic_rows(frames, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         audit = null_audit(kept, cfg)
-        sinks.write_csv(audit, sinks.output_path(target_root, "audit", "null_audit"))
+        audit_path = sinks.output_path(target_root, "audit", "null_audit")
+        sinks.write_csv(audit, audit_path)
+        stored_audit = sinks.read_csv_text(staging_session(frames), audit_path, ["column", "null_pct"])
+        shown = stored_audit.select("column", F.col("null_pct").cast("double").alias("null_pct")) \
+            .orderBy(F.col("null_pct").desc_nulls_last(), "column").limit(15).collect()
+        log.info("columns with the most missing values: %s",
+                 ", ".join(f"{r['column']} {r['null_pct']:.1f}%" for r in shown if r["null_pct"] is not None))
         # Cleaning reads the persisted filter output, whose legacy columns are
         # already renamed; every column the cleaning resolves is then present
         # under one name, so the result equals cleaning each file on its own.
@@ -189,9 +200,19 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
         rows = sinks.replace_table(staging, path, table)
     finally:
         kept.unpersist()
-    stored = staging.sparkSession.read.parquet(sinks.staging_path(target_root))
-    return IngestRun(
-        staging=stored, rows_loaded=rows, null_audit=audit,
+    spark = staging_session(frames)
+    stored = spark.read.parquet(sinks.staging_path(target_root))
+    run = IngestRun(
+        staging=stored, rows_loaded=rows,
+        null_audit=sinks.read_csv_text(spark, audit_path, ["column", "null_pct"]).select(
+            "column", F.col("null_pct").cast("double").alias("null_pct")),
         funnel=ingest_funnel(frames, cfg), summary=ingest_summary(stored),
         top_companies=top_companies(stored), company_distribution=company_distribution(frames, cfg),
         payment_type_distribution=payment_type_distribution(frames, cfg))
+    for name in ("funnel", "summary", "top_companies", "company_distribution", "payment_type_distribution"):
+        sinks.write_csv(getattr(run, name), sinks.output_path(target_root, "reports", name))
+    return run
+
+
+def staging_session(frames: Sequence[DataFrame]):
+    return frames[0].sparkSession

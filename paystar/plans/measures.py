@@ -11,6 +11,7 @@ missing period yields null rather than the row before it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,26 +68,34 @@ def payment_mix(star: DataFrame, by: Sequence[str] = COMPANY_YEAR) -> DataFrame:
     return g.withColumn("pct_of_group", share_pct(F.col("total_usd"), group_total))
 
 
+# Award tiers, highest first: (label, multiple of the quota actual must reach).
 QUOTA_TIERS = (("President's Club", "1.10"), ("At Quota", "1.00"))
 BELOW_QUOTA = "Below Quota"
 
 
+def growth_factor(growth: str) -> Column:
+    """1 + growth as an exact decimal literal."""
+    factor = Decimal(1) + Decimal(growth)
+    scale = max(2, -factor.as_tuple().exponent)
+    return F.lit(str(factor)).cast(f"decimal({scale + 2},{scale})")
+
+
 def quota_attainment(star: DataFrame, company: str = "Stryker", by: str = "sales_district",
-                     growth: str = "0.08") -> DataFrame:
+                     growth: str = "0.08", tiers: Sequence[tuple[str, str]] = QUOTA_TIERS) -> DataFrame:
     """Attainment against a quota of ``growth`` over the prior year's total.
 
     quota = prior x (1 + growth) exactly; attainment = actual / quota x 100
     rounded half up to 1 decimal; the tier compares actual with multiples of
-    the quota exactly.  With no prior year every quota column is null."""
+    the quota exactly, highest tier first.  With no prior year every quota
+    column is null."""
     rows = star.filter(F.col("company_name") == company)
     totals = rows.groupBy(by, "payment_year").agg(F.sum("payment_usd").alias("actual_usd"))
     totals = totals.withColumn("prior_year_usd", _prior_year("actual_usd", [by]))
-    factor = F.lit(1).cast("decimal(3,2)") + F.lit(growth).cast("decimal(3,2)")
-    quota = (F.col("prior_year_usd") * factor).cast("decimal(28,4)")
+    quota = (F.col("prior_year_usd") * growth_factor(growth)).cast("decimal(28,4)")
     out = totals.withColumn("quota_usd", quota)
     tier = None
-    for label, mult in QUOTA_TIERS:
-        cond = F.col("actual_usd") >= F.col("quota_usd") * F.lit(mult).cast("decimal(3,2)")
+    for label, mult in tiers:
+        cond = F.col("actual_usd") >= F.col("quota_usd") * F.lit(mult).cast("decimal(6,4)")
         tier = F.when(cond, label) if tier is None else tier.when(cond, label)
     tier = F.when(F.col("quota_usd").isNotNull(), tier.otherwise(BELOW_QUOTA))
     return out.select(
@@ -97,61 +106,71 @@ def quota_attainment(star: DataFrame, company: str = "Stryker", by: str = "sales
         tier.alias("quota_tier"))
 
 
-def monthly_company_totals(star: DataFrame) -> DataFrame:
-    return star.groupBy("company_name", "payment_year", "payment_month").agg(
-        F.sum("payment_usd").alias("monthly_total"))
+def monthly_group_totals(star: DataFrame, by: Sequence[str] = ("company_name",)) -> DataFrame:
+    return star.groupBy(*by, "payment_year", "payment_month").agg(F.sum("payment_usd").alias("monthly_total"))
 
 
-def ytd_payments(star: DataFrame, where: Column | None = None) -> DataFrame:
-    """Monthly total and the running total that restarts each calendar year."""
-    m = monthly_company_totals(_where(star, where))
-    w = (Window.partitionBy("company_name", "payment_year").orderBy("payment_month")
+def ytd_payments(star: DataFrame, by: Sequence[str] = ("company_name",), where: Column | None = None) -> DataFrame:
+    """Monthly total and the running total that restarts each calendar year;
+    each window holds at most the twelve months of one group and year."""
+    m = monthly_group_totals(_where(star, where), by)
+    w = (Window.partitionBy(*by, "payment_year").orderBy("payment_month")
          .rowsBetween(Window.unboundedPreceding, 0))
     return m.withColumn("ytd_total", F.sum("monthly_total").over(w))
 
 
-def yoy_growth(star: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """Per company and month: the same calendar month a year earlier, looked up
+def yoy_growth(star: DataFrame, years: Sequence[int] | None = None,
+               by: Sequence[str] = ("company_name",)) -> DataFrame:
+    """Per group and month: the same calendar month a year earlier, looked up
     over all data, then the growth; the year filter applies afterwards."""
-    m = monthly_company_totals(star).withColumnRenamed("monthly_total", "total_usd")
-    w = Window.partitionBy("company_name", "payment_month").orderBy("payment_year").rangeBetween(-1, -1)
+    m = monthly_group_totals(star, by).withColumnRenamed("monthly_total", "total_usd")
+    w = Window.partitionBy(*by, "payment_month").orderBy("payment_year").rangeBetween(-1, -1)
     out = m.withColumn("prior_year_usd", F.sum("total_usd").over(w))
     out = out.select(
-        "company_name", "payment_year", "payment_month", "total_usd", "prior_year_usd",
+        *by, "payment_year", "payment_month", "total_usd", "prior_year_usd",
         (F.col("total_usd") - F.col("prior_year_usd")).alias("yoy_growth_usd"),
         growth_pct(F.col("total_usd"), F.col("prior_year_usd")).alias("yoy_growth_pct"))
     return out if years is None else out.filter(F.col("payment_year").isin(list(years)))
 
 
-def rolling_12_month_avg(star: DataFrame, where: Column | None = None) -> DataFrame:
+def rolling_12_month_avg(star: DataFrame, by: Sequence[str] = ("company_name",),
+                         where: Column | None = None) -> DataFrame:
     """Mean of the monthly totals present in this and the 11 calendar months before."""
-    m = monthly_company_totals(_where(star, where))
+    m = monthly_group_totals(_where(star, where), by)
     idx = F.col("payment_year") * 12 + F.col("payment_month")
-    w = Window.partitionBy("company_name").orderBy(idx).rangeBetween(-11, 0)
+    w = Window.partitionBy(*by).orderBy(idx).rangeBetween(-11, 0)
     return m.withColumn("rolling_avg", F.round(F.avg("monthly_total").over(w), 6).cast("decimal(28,6)"))
 
 
-def market_share(star: DataFrame, company: str | None = None) -> DataFrame:
-    """Each company's share of all companies' payments per year; a company
-    filter applies after the shares are computed."""
-    totals = star.groupBy("payment_year", "company_name").agg(F.sum("payment_usd").alias("total_usd"))
-    market = F.sum("total_usd").over(Window.partitionBy("payment_year"))
+def market_share(star: DataFrame, company: str | None = None, by: Sequence[str] = ("payment_year",),
+                 where: Column | None = None) -> DataFrame:
+    """Each company's share of all companies' payments per group (default: per
+    year); a company filter applies after the shares are computed.  Each window
+    holds the companies of one group."""
+    totals = _where(star, where).groupBy(*by, "company_name").agg(F.sum("payment_usd").alias("total_usd"))
+    market = F.sum("total_usd").over(Window.partitionBy(*by))
     out = (totals.withColumn("market_total_usd", market)
                  .withColumn("share_pct", share_pct(F.col("total_usd"), F.col("market_total_usd"))))
     return out if company is None else out.filter(F.col("company_name") == company)
 
 
+def rank_by_total(star: DataFrame, entity: Sequence[str], by: Sequence[str] = COMPANY_YEAR,
+                  where: Column | None = None, rank_col: str = "rank") -> DataFrame:
+    """Total per ``entity`` within each ``by`` group, ranked descending (ties
+    share a rank, gaps follow).  Large groups are ranked in distributed form."""
+    totals = _where(star, where).groupBy(*by, *entity).agg(F.sum("payment_usd").alias("total_usd"))
+    return rank_within(totals, by, "total_usd", rank_col, tiebreak=list(entity))
+
+
 def surgeon_rank_by_total(star: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Surgeon rows ranked by total within each company and year."""
-    # A surgeon key has one name, so the name is a grouping key, not a minimum.
-    totals = star.groupBy("company_name", "payment_year", "surgeon_key", "surgeon_name", *extra_keys).agg(
-        F.sum("payment_usd").alias("total_usd"))
-    return rank_within(totals, COMPANY_YEAR, "total_usd", "surgeon_rank", tiebreak=["surgeon_key"])
+    """Surgeon rows ranked by total within each company and year.  A surgeon
+    key has one name (and state), so they are grouping keys, not minimums."""
+    return rank_by_total(star, ["surgeon_key", "surgeon_name", *extra_keys], rank_col="surgeon_rank")
 
 
 def district_rank_by_total(star: DataFrame) -> DataFrame:
     """Sales districts ranked by total within each company and year; a group
-    holds at most one row per district of the geography seed."""
+    holds at most one row per district of the geography seed, so a window."""
     totals = star.groupBy("company_name", "payment_year", "sales_district").agg(
         F.sum("payment_usd").alias("total_usd"))
     w = Window.partitionBy(*COMPANY_YEAR).orderBy(F.col("total_usd").desc())

@@ -69,8 +69,7 @@ def trend(star: DataFrame, calendar: DataFrame, years: tuple[int, int] = (2021,
     yearly = star.groupBy("company_name", "payment_year").agg(F.sum("payment_usd").alias("_actual"))
     yearly = yearly.withColumn("_prior", F.sum("_actual").over(
         Window.partitionBy("company_name").orderBy("payment_year").rangeBetween(-1, -1)))
-    factor = F.lit(1).cast("decimal(3,2)") + F.lit(growth).cast("decimal(3,2)")
-    quota = (F.col("_prior") * factor).cast("decimal(28,4)")
+    quota = (F.col("_prior") * measures.growth_factor(growth)).cast("decimal(28,4)")
     yearly = yearly.select(
         "company_name", F.col("payment_year").alias("year"),
         F.col("_actual").alias("year_total"), quota.alias("year_quota_usd"),

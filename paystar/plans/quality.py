@@ -44,17 +44,22 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key with its row count: a partial aggregate before any shuffle."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def reconcile_load(staging: DataFrame, fact: DataFrame, attention_pct: float = 10.0) -> DataFrame:
     """Staging rows whose record id is in no fact row, their share, the
-    attention flag, and fact rows in excess of matched staging rows."""
-    staged = _rows_per_key(staging, "record_id")
-    loaded = fact.select("record_id").distinct()
-    lost = staged.join(loaded, "record_id", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("unmatched_rows"))
-    totals = staged.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("staging_rows")).crossJoin(
-        fact.agg(F.count(F.lit(1)).alias("fact_rows"))).crossJoin(lost)
+    attention flag, and fact rows in excess of matched staging rows.
+
+    Both sides are first reduced to one row per record id, then joined on it,
+    so a record repeated many times is shuffled once per map task."""
+    staged = staging.groupBy("record_id").agg(F.count(F.lit(1)).alias("_staged"))
+    loaded = fact.groupBy("record_id").agg(F.count(F.lit(1)).alias("_loaded"))
+    totals = staged.join(loaded, "record_id", "full").agg(
+        F.coalesce(F.sum("_staged"), F.lit(0)).alias("staging_rows"),
+        F.coalesce(F.sum("_loaded"), F.lit(0)).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(F.col("_loaded").isNull(), F.col("_staged"))), F.lit(0)).alias("unmatched_rows"))
     pct = F.round(F.try_divide(F.col("unmatched_rows").cast("decimal(20,0)") * 100,
                                F.col("staging_rows").cast("decimal(20,0)")), 1).cast("double")
     return totals.select(

@@ -105,29 +105,50 @@ def monthly_totals(star: DataFrame, calendar: DataFrame, years: tuple[int, int]
                      F.count(F.lit(1)).alias("payment_records")))
 
 
+def _month_window(frame: str) -> Window:
+    by_company = Window.partitionBy("company_name")
+    if frame == "rows":
+        return by_company.orderBy("month_start")
+    if frame == "calendar":
+        return by_company.orderBy(F.col("year") * 12 + F.col("month"))
+    raise ValueError(f"unknown frame {frame!r}")
+
+
+def rolling_average(monthly: DataFrame, periods: int = 12, frame: str = "rows",
+                    name: str = "rolling_12mo_avg") -> DataFrame:
+    """Mean monthly total of this and up to ``periods - 1`` earlier periods per
+    company, rounded half up to 6 decimals.  ``frame='rows'`` counts rows
+    present; ``frame='calendar'`` counts calendar months, so missing months are
+    simply absent from the mean."""
+    w = _month_window(frame)
+    w = w.rowsBetween(-(periods - 1), 0) if frame == "rows" else w.rangeBetween(-(periods - 1), 0)
+    return monthly.withColumn(name, F.round(F.avg("monthly_total").over(w), 6).cast("decimal(28,6)"))
+
+
+def period_growth(monthly: DataFrame, lags: dict[str, int] | None = None, frame: str = "rows") -> DataFrame:
+    """Growth against the total ``lag`` periods earlier, for each output column.
+
+    (total - prior) / prior x 100, rounded half up to 1 decimal; null unless the
+    prior period exists and its total is > 0.  With ``frame='rows'`` the prior
+    period is the row ``lag`` rows earlier; with ``frame='calendar'`` it is the
+    calendar month ``lag`` months earlier."""
+    lags = lags or {"mom_growth_pct": 1, "yoy_growth_pct": 12}
+    w = _month_window(frame)
+    out = monthly
+    for name, lag in lags.items():
+        prior = (F.lag("monthly_total", lag).over(w) if frame == "rows"
+                 else F.sum("monthly_total").over(w.rangeBetween(-lag, -lag)))
+        out = out.withColumn(name, growth_pct(F.col("monthly_total"), prior))
+    return out
+
+
 def monthly_trend(monthly: DataFrame, frame: str = "rows") -> DataFrame:
     """Rolling twelve-month average and month-on-month and year-on-year growth.
 
     ``frame='rows'`` counts rows present (a missing month shifts the
     comparison, as the warehouse report always has); ``frame='calendar'``
     measures calendar months, so a missing month is simply absent from the
-    average and leaves its comparisons null."""
-    by_company = Window.partitionBy("company_name")
-    if frame == "rows":
-        w = by_company.orderBy("month_start")
-        avg = F.avg("monthly_total").over(w.rowsBetween(-11, 0))
-        prev = F.lag("monthly_total", 1).over(w)
-        year_ago = F.lag("monthly_total", 12).over(w)
-    elif frame == "calendar":
-        idx = F.col("year") * 12 + F.col("month")
-        w = by_company.orderBy(idx)
-        avg = F.avg("monthly_total").over(w.rangeBetween(-11, 0))
-        prev = F.sum("monthly_total").over(w.rangeBetween(-1, -1))
-        year_ago = F.sum("monthly_total").over(w.rangeBetween(-12, -12))
-    else:
-        raise ValueError(f"unknown frame {frame!r}")
-    out = (monthly.withColumn("rolling_12mo_avg", F.round(avg, 6).cast("decimal(28,6)"))
-                  .withColumn("_prev", prev).withColumn("_year_ago", year_ago))
-    out = (out.withColumn("mom_growth_pct", growth_pct(F.col("monthly_total"), F.col("_prev")))
-              .withColumn("yoy_growth_pct", growth_pct(F.col("monthly_total"), F.col("_year_ago"))))
+    average and leaves its comparisons null.  Each window holds one company's
+    months, at most one row per calendar month."""
+    out = period_growth(rolling_average(monthly, 12, frame), frame=frame)
     return out.select(*TREND_COLUMNS).orderBy("company_name", "month_start")
