@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paystar.operators.joins import lookup_join
-from paystar.operators.keys import assign_keys
+from paystar.operators.keys import assign_keys, ensure_checkpoint_dir
 
 WINDOW_ROW_LIMIT = 1_000_000
 
@@ -31,6 +31,10 @@ def rank_within(df: DataFrame, group: Sequence[str], value: str, rank_col: str,
     share a rank, gaps follow) and optionally ``percentile_col`` =
     (rows with a smaller value) / (group rows - 1), 0 for a lone row."""
     group = list(group)
+    # The input is usually an aggregate of many payment rows: store it once so
+    # the size check and the ranking do not both recompute it.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     largest = df.groupBy(*group).count().agg(F.max("count")).first()[0]
     if largest is None or largest <= window_rows:
         desc = Window.partitionBy(*group).orderBy(F.col(value).desc())

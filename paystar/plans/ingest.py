@@ -123,16 +123,20 @@ def value_distribution(df: DataFrame, column: str, label: str = "rows") -> DataF
               .orderBy(F.col(label).desc(), F.col(column)))
 
 
-def company_distribution(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    labelled = union_all([clean.filter_orthopedic(f, cfg).select(
-        clean.company_label(F.col(C.PAYER_NAME), cfg).alias("company_name")) for f in frames])
-    return value_distribution(labelled, "company_name")
+def company_distribution(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG,
+                         kept: DataFrame | None = None) -> DataFrame:
+    """Filtered rows per company label; ``kept`` may pass rows already filtered."""
+    rows = kept if kept is not None else orthopedic_rows(frames, cfg)
+    return value_distribution(rows.select(clean.company_label(F.col(C.PAYER_NAME), cfg).alias("company_name")),
+                              "company_name")
 
 
-def payment_type_distribution(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    labelled = union_all([clean.filter_orthopedic(f, cfg).select(
-        clean.payment_type_bucket(F.col(C.NATURE), cfg).alias("payment_type")) for f in frames])
-    return value_distribution(labelled, "payment_type")
+def payment_type_distribution(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG,
+                              kept: DataFrame | None = None) -> DataFrame:
+    """Filtered rows per payment-type bucket; ``kept`` may pass rows already filtered."""
+    rows = kept if kept is not None else orthopedic_rows(frames, cfg)
+    return value_distribution(rows.select(clean.payment_type_bucket(F.col(C.NATURE), cfg).alias("payment_type")),
+                              "payment_type")
 
 
 def ingest_summary(staging: DataFrame) -> DataFrame:
@@ -198,6 +202,10 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
         sinks.write_csv(sinks.as_text(staging), sinks.output_path(target_root, "processed", "clean_payments"))
         path = sinks.staging_path(target_root)
         rows = sinks.replace_table(staging, path, table)
+        # The label distributions read the persisted filtered rows, not the exports.
+        for name, df in (("company_distribution", company_distribution(frames, cfg, kept)),
+                         ("payment_type_distribution", payment_type_distribution(frames, cfg, kept))):
+            sinks.write_csv(df, sinks.output_path(target_root, "reports", name))
     finally:
         kept.unpersist()
     spark = staging_session(frames)
@@ -207,12 +215,19 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
         null_audit=sinks.read_csv_text(spark, audit_path, ["column", "null_pct"]).select(
             "column", F.col("null_pct").cast("double").alias("null_pct")),
         funnel=ingest_funnel(frames, cfg), summary=ingest_summary(stored),
-        top_companies=top_companies(stored), company_distribution=company_distribution(frames, cfg),
-        payment_type_distribution=payment_type_distribution(frames, cfg))
-    for name in ("funnel", "summary", "top_companies", "company_distribution", "payment_type_distribution"):
+        top_companies=top_companies(stored),
+        company_distribution=read_report(spark, target_root, "company_distribution", "company_name"),
+        payment_type_distribution=read_report(spark, target_root, "payment_type_distribution", "payment_type"))
+    for name in ("funnel", "summary", "top_companies"):
         sinks.write_csv(getattr(run, name), sinks.output_path(target_root, "reports", name))
     return run
 
 
+def read_report(spark, root: str, name: str, label: str) -> DataFrame:
+    """A stored label distribution, with its counts typed back."""
+    df = sinks.read_csv_text(spark, sinks.output_path(root, "reports", name), [label, "rows"])
+    return df.select(label, F.col("rows").cast("long").alias("rows"))
+
+
 def staging_session(frames: Sequence[DataFrame]):
     return frames[0].sparkSession
