@@ -345,6 +345,13 @@ def etl_company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.etl_company_totals(rows, dims.company)
 
 
+def republished_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids published more than once across both export layouts."""
+    cols = ["Record_ID", "Change_Type", C.AMOUNT, "Payment_Publication_Date"]
+    rows = _general(spark, data_dir).select(*cols).unionByName(_legacy(spark, data_dir).select(*cols))
+    return quality.republished_records(rows)
+
+
 def ambiguous_surgeon_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name-and-state pairs matching several surgeon rows and the payments they repeat."""
     staged = _staged(spark, data_dir)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.functions import match_key
+from paystar.functions import match_key, parse_mdy_date, parse_usd
 
 
 def verify_staging_profile(staging: DataFrame) -> DataFrame:
@@ -163,3 +163,29 @@ def ambiguous_surgeon_matches(staging: DataFrame, dim_surgeon: DataFrame, dim_co
     out = pairs.join(pays, ["_name", "_state"], "left").withColumn("payments", F.coalesce("payments", F.lit(0)))
     return out.select("surgeon_name", "state", "surgeon_rows", F.col("payments").cast("long").alias("payments"),
                       (F.col("payments") * (F.col("surgeon_rows") - 1)).cast("long").alias("excess_fact_rows"))
+
+
+def republished_records(exports_rows: DataFrame) -> DataFrame:
+    """Record ids published more than once in the exports.
+
+    Corrections are republished under the same record id with another amount,
+    change type and a later publication date; the ingest keeps every version,
+    so each of these records counts more than once in the totals.  One row per
+    such record: the number of versions, distinct readable amounts, first and
+    last publication date, and the change type and amount of the latest
+    version (ties on the date go to the larger change type, then amount).
+    Copies of one record are reduced per map task before the shuffle."""
+    rows = exports_rows.select(
+        F.col("Record_ID").alias("record_id"), "Change_Type",
+        parse_usd(F.col("Total_Amount_of_Payment_USDollars")).alias("usd"),
+        parse_mdy_date(F.col("Payment_Publication_Date")).alias("published"))
+    g = rows.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.countDistinct("usd").alias("distinct_amounts"),
+        F.min("published").alias("first_published"),
+        F.max("published").alias("last_published"),
+        F.max(F.struct("published", "Change_Type", "usd")).alias("_latest"))
+    return (g.filter(F.col("versions") > 1)
+             .select("record_id", "versions", "distinct_amounts", "first_published", "last_published",
+                     F.col("_latest.Change_Type").alias("latest_change_type"),
+                     F.col("_latest.usd").alias("latest_usd")))
