@@ -22,6 +22,8 @@ from paystar.functions import growth_pct, share_pct
 from paystar.operators.ranking import rank_within
 
 COMPANY_YEAR = ("company_name", "payment_year")
+# Type of summed amounts; a window sum of one such total is cast back to it.
+MONEY_TOTAL = "decimal(24,2)"
 
 
 def _where(star: DataFrame, where: Column | None) -> DataFrame:
@@ -39,7 +41,7 @@ def kpi_summary(star: DataFrame, by: Sequence[str] = COMPANY_YEAR, where: Column
 def _prior_year(total: str, key: Sequence[str], year: str = "payment_year") -> Column:
     """The same key's ``total`` for ``year`` - 1, null when that year has no row."""
     w = Window.partitionBy(*key).orderBy(F.col(year)).rangeBetween(-1, -1)
-    return F.sum(total).over(w)
+    return F.sum(total).over(w).cast(MONEY_TOTAL)
 
 
 def yearly_growth(star: DataFrame, level: str, company: str | None = "Stryker") -> DataFrame:
@@ -116,7 +118,7 @@ def ytd_payments(star: DataFrame, by: Sequence[str] = ("company_name",), where:
     m = monthly_group_totals(_where(star, where), by)
     w = (Window.partitionBy(*by, "payment_year").orderBy("payment_month")
          .rowsBetween(Window.unboundedPreceding, 0))
-    return m.withColumn("ytd_total", F.sum("monthly_total").over(w))
+    return m.withColumn("ytd_total", F.sum("monthly_total").over(w).cast(MONEY_TOTAL))
 
 
 def yoy_growth(star: DataFrame, years: Sequence[int] | None = None,
@@ -125,7 +127,7 @@ def yoy_growth(star: DataFrame, years: Sequence[int] | None = None,
     over all data, then the growth; the year filter applies afterwards."""
     m = monthly_group_totals(star, by).withColumnRenamed("monthly_total", "total_usd")
     w = Window.partitionBy(*by, "payment_month").orderBy("payment_year").rangeBetween(-1, -1)
-    out = m.withColumn("prior_year_usd", F.sum("total_usd").over(w))
+    out = m.withColumn("prior_year_usd", F.sum("total_usd").over(w).cast(MONEY_TOTAL))
     out = out.select(
         *by, "payment_year", "payment_month", "total_usd", "prior_year_usd",
         (F.col("total_usd") - F.col("prior_year_usd")).alias("yoy_growth_usd"),
@@ -148,7 +150,7 @@ def market_share(star: DataFrame, company: str | None = None, by: Sequence[str]
     year); a company filter applies after the shares are computed.  Each window
     holds the companies of one group."""
     totals = _where(star, where).groupBy(*by, "company_name").agg(F.sum("payment_usd").alias("total_usd"))
-    market = F.sum("total_usd").over(Window.partitionBy(*by))
+    market = F.sum("total_usd").over(Window.partitionBy(*by)).cast(MONEY_TOTAL)
     out = (totals.withColumn("market_total_usd", market)
                  .withColumn("share_pct", share_pct(F.col("total_usd"), F.col("market_total_usd"))))
     return out if company is None else out.filter(F.col("company_name") == company)

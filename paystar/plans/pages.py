@@ -22,7 +22,7 @@ def executive_scorecard(star: DataFrame) -> DataFrame:
     """Per company and year: headline measures, prior-year growth and market share."""
     kpi = measures.kpi_summary(star)
     prior = F.sum("total_payments").over(
-        Window.partitionBy("company_name").orderBy("payment_year").rangeBetween(-1, -1))
+        Window.partitionBy("company_name").orderBy("payment_year").rangeBetween(-1, -1)).cast(measures.MONEY_TOTAL)
     market = F.sum("total_payments").over(Window.partitionBy("payment_year"))
     out = kpi.withColumn("prior_year_payments", prior).withColumn("_market", market)
     return out.select(

@@ -15,7 +15,7 @@ names; :func:`union_source_years` aligns them by name afterwards.
 
 from __future__ import annotations
 
-import re
+import csv
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -197,7 +197,6 @@ def parse_export_layouts(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2
 
 
 def _split_header(line: str) -> list[str]:
-    import csv
     return next(csv.reader([line]))
 
 
