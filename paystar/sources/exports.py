@@ -69,7 +69,16 @@ def read_payment_csv(spark: SparkSession, path: str, multiline: bool = True) ->
     return df.filter(F.col("_extra_field").isNull()).drop("_extra_field")
 
 
-def find_year_file(paths: Sequence[str], year: int, patterns: Sequence[str]) -> str:
+# File names of a program year's general-payments export, in the order they
+# are tried; the first that exists is read.
+EXPORT_FILE_PATTERNS: tuple[str, ...] = (
+    "OP_DTL_GNRL_PGYR{year}_P01232026_01102026.csv",
+    "OP_DTL_GNRL_PGYR{year}_P06282024.csv",
+    "OP_DTL_GNRL_PGYR{year}.csv",
+)
+
+
+def find_year_file(paths: Sequence[str], year: int, patterns: Sequence[str] = EXPORT_FILE_PATTERNS) -> str:
     """The first of ``patterns`` (formatted with ``year``) naming one of ``paths``."""
     names = {p.rsplit("/", 1)[-1]: p for p in paths}
     for pat in patterns:
@@ -79,6 +88,20 @@ def find_year_file(paths: Sequence[str], year: int, patterns: Sequence[str]) ->
     raise FileNotFoundError(f"no export file for program year {year}")
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files directly in ``folder``, from Spark's file index (any file system
+    Spark can read; no file is opened)."""
+    return spark.read.format("text").load(folder).inputFiles()
+
+
+def read_yearly_exports(spark: SparkSession, folder: str, years: Iterable[int],
+                        patterns: Sequence[str] = EXPORT_FILE_PATTERNS, multiline: bool = True) -> list[DataFrame]:
+    """One frame per program year, each read from its own export file with its
+    own header; a year with no matching file raises."""
+    files = list_files(spark, folder)
+    return [read_payment_csv(spark, find_year_file(files, y, patterns), multiline) for y in years]
+
+
 # --------------------------------------------------------- raw export lines
 
 def _quotes(text: Column) -> Column:

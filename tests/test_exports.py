@@ -99,3 +99,17 @@ def test_ingest_from_export_files_matches_reference_sql(spark, data_root):
     want = con.sql(load_sql("ingest_payments")).fetchall()
     got = jobs.ingest_export_files(spark, folder).collect()
     assert normalise(got) == normalise(want)
+
+
+def test_yearly_files_by_pattern(spark, scratch_dir):
+    # Made-up export files: 2022 under the older file name, 2023 under two names.
+    names = {"OP_DTL_GNRL_PGYR2022.csv": "Record_ID,Program_Year\n1,2022\n",
+             "OP_DTL_GNRL_PGYR2023_P06282024.csv": "Record_ID,Program_Year\n2,2023\n",
+             "OP_DTL_GNRL_PGYR2023.csv": "Record_ID,Program_Year\n3,2023\n"}
+    for name, body in names.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="latin-1") as fh:
+            fh.write(body)
+    frames = exports.read_yearly_exports(spark, scratch_dir, (2022, 2023))
+    assert [[r.Record_ID for r in f.collect()] for f in frames] == [["1"], ["2"]]
+    with pytest.raises(FileNotFoundError):
+        exports.read_yearly_exports(spark, scratch_dir, (2021,))
