@@ -199,9 +199,11 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
         # already renamed; every column the cleaning resolves is then present
         # under one name, so the result equals cleaning each file on its own.
         staging = clean.clean_and_validate(kept, cfg)
-        sinks.write_csv(sinks.as_text(staging), sinks.output_path(target_root, "processed", "clean_payments"))
         path = sinks.staging_path(target_root)
         rows = sinks.replace_table(staging, path, table)
+        # The clean CSV is exported from the stored table, not cleaned again.
+        stored_staging = staging.sparkSession.read.parquet(path).select(*C.STAGING_COLUMNS)
+        sinks.write_csv(sinks.as_text(stored_staging), sinks.output_path(target_root, "processed", "clean_payments"))
         # The label distributions read the persisted filtered rows, not the exports.
         for name, df in (("company_distribution", company_distribution(frames, cfg, kept)),
                          ("payment_type_distribution", payment_type_distribution(frames, cfg, kept))):
