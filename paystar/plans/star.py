@@ -216,7 +216,6 @@ def star_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def keyed_star_view(staging: DataFrame, dims: Dimensions, match: str = NAME_STATE) -> DataFrame:
-    """Star view rows with ``payment_key``, built in one pass of lookups."""
-    rows = star_rows(staging, dims, match)
-    keyed = assign_keys(rows, list(FACT_KEY_ORDER), "payment_key")
-    return keyed.select(*STAR_VIEW_COLUMNS)
+    """Star view rows with ``payment_key``: the narrow fact is numbered first
+    (the sort moves only fact columns), then joined to its dimensions by key."""
+    return star_view(build_fact(staging, dims, match), dims)
