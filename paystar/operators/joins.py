@@ -2,8 +2,8 @@
 
 Fixed dimensions (companies, states, calendar days) have a size set by their
 seed and are broadcast directly.  A dimension derived from the data, such as
-surgeons, grows with it, so :func:`lookup_join` counts it first and broadcasts it
-only under a row limit.  Beyond the limit it uses a shuffle join in which the
+surgeons, grows with it, so :func:`lookup_join` measures it first (rows and
+bytes of text) and broadcasts it only under a byte limit.  Beyond the limit it uses a shuffle join in which the
 hot keys of the large side (keys holding more than one partition's share of
 rows) are salted: their rows are spread over ``salts`` sub-keys and the
 matching small-side rows are copied once per sub-key, so no single task
@@ -16,25 +16,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paystar.operators.keys import default_partitions
 
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest small side broadcast to every executor, in bytes of row data.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and an estimate of their bytes (text lengths plus eight
+    bytes per other value), in one aggregation pass."""
+    widths = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            widths.append(F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) + 8)
+        else:
+            widths.append(F.lit(8))
+    width = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return int(row["rows"]), int(row["bytes"])
 
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                broadcast_rows: int = BROADCAST_ROW_LIMIT, salts: int | None = None,
-                small_rows: int | None = None) -> DataFrame:
+                broadcast_bytes: int = BROADCAST_BYTE_LIMIT, salts: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (inner or left).
 
     ``small`` may hold several rows per key; each ``big`` row then meets all of
-    them, as an ordinary equi-join does.  ``small_rows`` may pass a count that
-    is already known, saving one job."""
+    them, as an ordinary equi-join does.  ``small`` is measured first and
+    broadcast only when its estimated size is at most ``broadcast_bytes``."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     keys = list(keys)
-    rows = small.count() if small_rows is None else small_rows
-    if rows <= broadcast_rows:
+    _, size = table_size(small)
+    if size <= broadcast_bytes:
         return big.join(F.broadcast(small), keys, how)
     return salted_join(big, small, keys, how, salts)
 

@@ -34,9 +34,9 @@ def test_salted_join_equals_broadcast_join(spark, data_root):
     small = dims.surgeon.select("surgeon_name", "state", "surgeon_key")
     big = staged.select("record_id", "surgeon_name", "state", "payment_usd")
     plain = big.join(small, ["surgeon_name", "state"])
-    salted = joins.lookup_join(big, small, ["surgeon_name", "state"], broadcast_rows=0, salts=5)
+    salted = joins.lookup_join(big, small, ["surgeon_name", "state"], broadcast_bytes=0, salts=5)
     assert _rows(salted.select(*plain.columns)) == _rows(plain)
-    left = joins.lookup_join(big, small, ["surgeon_name", "state"], how="left", broadcast_rows=0, salts=3)
+    left = joins.lookup_join(big, small, ["surgeon_name", "state"], how="left", broadcast_bytes=0, salts=3)
     assert _rows(left.select(*plain.columns)) == _rows(big.join(small, ["surgeon_name", "state"], "left")
                                                      .select(*plain.columns))
 
