@@ -118,7 +118,12 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
     step("load_star", sinks.star_path(star_root, "fact_payments"), build_star)
     tables = StarTables(*[spark.read.parquet(sinks.star_path(star_root, t)) for t in
                           ("dim_company", "dim_surgeon", "dim_geography", "dim_date", "fact_payments")])
-    rows = stored_star_rows(tables)
+    # The reports all read the fact with its dimension attributes: join once,
+    # store it, and let each report scan only the columns it needs.
+    view_path = sinks.star_path(star_root, "star_view")
+    step("star_view", view_path,
+         lambda: sinks.replace_table(stored_star_rows(tables), view_path, partition_by=["payment_year"]))
+    rows = spark.read.parquet(view_path).select(*star.STAR_VIEW_COLUMNS)
 
     gold_path = sinks.gold_path(root)
     step("gold", gold_path, lambda: sinks.replace_table(measures.gold_rows(rows, cfg.focal_company), gold_path))
