@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 
 def _join(root: str, *parts: str) -> str:
@@ -78,11 +79,23 @@ def replace_table(df: DataFrame, path: str, table: str | None = None,
     return spark.read.parquet(path).count()
 
 
-def register_table(spark: SparkSession, table: str, path: str) -> None:
+def register_table(spark: SparkSession, table: str, path: str, attempts: int = 3) -> None:
     """Register ``table`` (``namespace.name``) as an external Parquet table over
     ``path``, creating the namespace if absent.  An external entry pointing
     elsewhere is re-pointed (dropping an external entry removes no data); a
-    managed table of that name is left alone and raises."""
+    managed table of that name is left alone and raises.  Another job
+    registering the same name at the same moment makes a step fail; the
+    registration is then retried."""
+    for attempt in range(attempts):
+        try:
+            _register(spark, table, path)
+            return
+        except AnalysisException:
+            if attempt == attempts - 1:
+                raise
+
+
+def _register(spark: SparkSession, table: str, path: str) -> None:
     if "." in table:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{table.split('.', 1)[0]}`")
     if spark.catalog.tableExists(table):
