@@ -467,6 +467,12 @@ def surgeon_rank_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.surgeon_rank_by_total(rows)
 
 
+def surgeon_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each company-year's payments going to its top 25 surgeon keys."""
+    _, _, rows = _star(spark, data_dir)
+    return measures.surgeon_concentration(rows, CFG.leaderboard_size)
+
+
 def district_rank_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales districts ranked by total within each company and year."""
     _, _, rows = _star(spark, data_dir)

@@ -170,6 +170,19 @@ def surgeon_rank_by_total(star: DataFrame, extra_keys: Sequence[str] = ()) -> Da
     return rank_by_total(star, ["surgeon_key", "surgeon_name", *extra_keys], rank_col="surgeon_rank")
 
 
+def surgeon_concentration(star: DataFrame, k: int = 25) -> DataFrame:
+    """How concentrated each company's yearly payments are in its top surgeon
+    accounts: surgeon keys paid, the total, the total of the surgeon keys
+    ranked k or better (ties included) and its share of the total."""
+    ranked = surgeon_rank_by_total(star)
+    return ranked.groupBy("company_name", "payment_year").agg(
+        F.count(F.lit(1)).alias("surgeons"),
+        F.sum("total_usd").cast(MONEY_TOTAL).alias("total_usd"),
+        F.coalesce(F.sum(F.when(F.col("surgeon_rank") <= k, F.col("total_usd"))), F.lit(0)).cast(MONEY_TOTAL)
+        .alias("top_total_usd"),
+    ).withColumn("top_share_pct", share_pct(F.col("top_total_usd"), F.col("total_usd")))
+
+
 def district_rank_by_total(star: DataFrame) -> DataFrame:
     """Sales districts ranked by total within each company and year; a group
     holds at most one row per district of the geography seed, so a window."""
