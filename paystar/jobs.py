@@ -352,6 +352,11 @@ def republished_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.republished_records(rows)
 
 
+def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows and totals per state and year, flagged by whether the star can hold them."""
+    return quality.state_coverage(_staged(spark, data_dir), star.build_dim_geography(spark, CFG))
+
+
 def ambiguous_surgeon_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name-and-state pairs matching several surgeon rows and the payments they repeat."""
     staged = _staged(spark, data_dir)

@@ -189,3 +189,15 @@ def republished_records(exports_rows: DataFrame) -> DataFrame:
              .select("record_id", "versions", "distinct_amounts", "first_published", "last_published",
                      F.col("_latest.Change_Type").alias("latest_change_type"),
                      F.col("_latest.usd").alias("latest_usd")))
+
+
+def state_coverage(staging: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """Staged rows and totals per state code and payment year, flagged by
+    whether the geography holds the state: codes it lacks (DC, territories,
+    military mail) drop out of every star report, and this shows how much."""
+    per_state = staging.groupBy("state", "payment_year").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("payment_usd").alias("total_usd"))
+    known = F.broadcast(dim_geography.select(F.col("state").alias("_geo_state")).withColumn("_known", F.lit(True)))
+    out = per_state.join(known, match_key(F.col("state")) == F.col("_geo_state"), "left")
+    return out.select("state", "payment_year", "records", "total_usd",
+                      F.coalesce(F.col("_known"), F.lit(False)).alias("in_geography"))
