@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import os
+import shutil
 from collections import Counter
 
 import pytest
@@ -113,3 +114,24 @@ def test_yearly_files_by_pattern(spark, scratch_dir):
     assert [[r.Record_ID for r in f.collect()] for f in frames] == [["1"], ["2"]]
     with pytest.raises(FileNotFoundError):
         exports.read_yearly_exports(spark, scratch_dir, (2021,))
+
+
+def test_ingest_from_csv_files_round_trip(spark, data_root, scratch_dir):
+    """Exports written as one Latin-1 CSV file per year and ingested from the
+    files give the same staging rows as ingesting the table."""
+    from paystar.plans import ingest
+
+    general = spark.read.parquet(os.path.join(data_root, "sf0.001", "general_payments.parquet"))
+    folder = os.path.join(scratch_dir, "exports")
+    for year in (2021, 2022, 2023):
+        part = os.path.join(scratch_dir, f"part{year}")
+        (general.filter(general.Program_Year == str(year)).coalesce(1).write
+         .option("header", True).option("encoding", "ISO-8859-1").option("escape", '"')
+         .option("emptyValue", "").csv(part))
+        written = [f for f in os.listdir(part) if f.endswith(".csv")][0]
+        os.makedirs(folder, exist_ok=True)
+        shutil.copyfile(os.path.join(part, written), os.path.join(folder, f"OP_DTL_GNRL_PGYR{year}.csv"))
+    frames = exports.read_yearly_exports(spark, folder, (2021, 2022, 2023))
+    from_files = ingest.staging_rows(frames)
+    from_table = ingest.staging_rows(ingest.year_frames(general, (2021, 2022, 2023)))
+    assert Counter(tuple(r) for r in from_files.collect()) == Counter(tuple(r) for r in from_table.collect())
