@@ -111,15 +111,23 @@ MAX_LENGTHS = (
 )
 
 
-def _rule(table: str, rule: str, column: str, violations: DataFrame) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                             F.lit(column).alias("column"),
-                             F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
+def _unpivot(counts: DataFrame, table: str, labels: list[tuple[str, str, str]]) -> DataFrame:
+    """One-row aggregate (one column per rule) to rows of (table, rule, column, violations)."""
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column"),
+                 F.coalesce(F.col(alias), F.lit(0)).cast("long").alias("violations"))
+        for alias, rule, column in labels])).alias("v")).select("v.*")
 
 
 def check_constraints(star: StarTables) -> DataFrame:
     """Rows breaking each key, reference, not-null and length rule, one row per
-    rule and column, zero counts included."""
+    rule and column, zero counts included.
+
+    Each table is read at most three times however many rules it has: one
+    aggregation counts every not-null and length rule, one grouping by the
+    primary key finds shared keys, and for the fact one pass turns the four
+    foreign keys into (column, key, rows) triples that are anti-joined with all
+    dimension keys at once."""
     tables = {"dim_company": star.dim_company, "dim_surgeon": star.dim_surgeon,
               "dim_geography": star.dim_geography, "dim_date": star.dim_date,
               "fact_payments": star.fact_payments}
@@ -127,21 +135,40 @@ def check_constraints(star: StarTables) -> DataFrame:
     for table, key in PRIMARY_KEYS:
         per_key = _rows_per_key(tables[table], key)
         v = per_key.agg(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(0))
-                        .alias("violations"))
-        parts.append(_rule(table, "primary_key", key, v))
+                        .alias("pk"))
+        parts.append(_unpivot(v, table, [("pk", "primary_key", key)]))
+
     fact = star.fact_payments
+    pairs = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(key).alias("_col"), F.col(key).cast("long").alias("_key")) for key, _ in FOREIGN_KEYS
+    ])).alias("p")).select("p.*")
+    per_key = pairs.groupBy("_col", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    known = None
     for key, dim in FOREIGN_KEYS:
-        per_key = _rows_per_key(fact, key)
-        known = tables[dim].select(key).filter(F.col(key).isNotNull()).distinct()
-        missing = per_key.join(known, key, "left_anti")
-        v = missing.agg(F.sum("_n").alias("violations"))
-        parts.append(_rule("fact_payments", "foreign_key", key, v))
-    for table, column in NOT_NULL:
-        v = tables[table].agg(F.count_if(F.col(column).isNull()).alias("violations"))
-        parts.append(_rule(table, "not_null", column, v))
-    for table, column, limit in MAX_LENGTHS:
-        v = tables[table].agg(F.count_if(F.length(F.col(column)) > limit).alias("violations"))
-        parts.append(_rule(table, "max_length", column, v))
+        k = tables[dim].select(F.lit(key).alias("_col"), F.col(key).cast("long").alias("_key")) \
+            .filter(F.col("_key").isNotNull()).distinct()
+        known = k if known is None else known.unionByName(k)
+    missing = per_key.join(known, ["_col", "_key"], "left_anti")
+    fk = missing.groupBy("_col").agg(F.sum("_n").alias("_missing"))
+    expected = fact.sparkSession.createDataFrame([(key,) for key, _ in FOREIGN_KEYS], "_col string")
+    parts.append(expected.join(fk, "_col", "left").select(
+        F.lit("fact_payments").alias("table_name"), F.lit("foreign_key").alias("rule"),
+        F.col("_col").alias("column"), F.coalesce(F.col("_missing"), F.lit(0)).cast("long").alias("violations")))
+
+    for table, df in tables.items():
+        labels, aggs = [], []
+        for t, column in NOT_NULL:
+            if t == table:
+                alias = f"nn_{column}"
+                aggs.append(F.count_if(F.col(column).isNull()).alias(alias))
+                labels.append((alias, "not_null", column))
+        for t, column, limit in MAX_LENGTHS:
+            if t == table:
+                alias = f"len_{column}"
+                aggs.append(F.count_if(F.length(F.col(column)) > limit).alias(alias))
+                labels.append((alias, "max_length", column))
+        if aggs:
+            parts.append(_unpivot(df.agg(*aggs), table, labels))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
