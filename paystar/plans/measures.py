@@ -30,10 +30,35 @@ def _where(star: DataFrame, where: Column | None) -> DataFrame:
     return star if where is None else star.filter(where)
 
 
+def money_sum(column: str = "payment_usd") -> Column:
+    """Exact sum of amounts as decimal(24,2), for payment rows and cube rows alike."""
+    return F.sum(column).cast(MONEY_TOTAL)
+
+
+def record_count(rows: DataFrame) -> Column:
+    """Rows represented: the row count of payment rows, or the sum of a cube's
+    ``records`` column."""
+    return F.sum("records").cast("long") if "records" in rows.columns else F.count(F.lit(1))
+
+
+# Grain of the reporting cube: every measure that only adds amounts and counts
+# rows by these columns can read the cube instead of payment rows.
+CUBE_GRAIN = ("company_name", "is_focal", "payment_year", "payment_month", "state", "region", "sales_district",
+              "payment_type")
+
+
+def payment_cube(star: DataFrame) -> DataFrame:
+    """Star rows summed to the reporting grain: amount and rows per cell.  Its
+    size is bounded by companies x months x states x payment types, not by
+    payments."""
+    return star.groupBy(*CUBE_GRAIN).agg(money_sum().alias("payment_usd"),
+                                         F.count(F.lit(1)).alias("records"))
+
+
 def kpi_summary(star: DataFrame, by: Sequence[str] = COMPANY_YEAR, where: Column | None = None) -> DataFrame:
     """Total payments, payment records and unique surgeon keys per group."""
     return _where(star, where).groupBy(*by).agg(
-        F.sum("payment_usd").alias("total_payments"),
+        money_sum().alias("total_payments"),
         F.count(F.lit(1)).alias("payment_records"),
         F.countDistinct("surgeon_key").alias("unique_surgeons"))
 
@@ -48,7 +73,7 @@ def yearly_growth(star: DataFrame, level: str, company: str | None = "Stryker")
     """Yearly total per ``level`` value (state or sales district) with the prior
     year's total and the growth in dollars and percent."""
     rows = star if company is None else star.filter(F.col("company_name") == company)
-    totals = rows.groupBy(level, "payment_year").agg(F.sum("payment_usd").alias("total_usd"))
+    totals = rows.groupBy(level, "payment_year").agg(money_sum().alias("total_usd"))
     out = totals.withColumn("prior_year_usd", _prior_year("total_usd", [level]))
     return out.select(
         level, "payment_year", "total_usd", "prior_year_usd",
@@ -64,8 +89,8 @@ def territory_scorecard(star: DataFrame, company: str = "Stryker", level: str =
 
 def payment_mix(star: DataFrame, by: Sequence[str] = COMPANY_YEAR) -> DataFrame:
     """Total, records and share of the group's total for each payment type."""
-    g = star.groupBy(*by, "payment_type").agg(F.sum("payment_usd").alias("total_usd"),
-                                              F.count(F.lit(1)).alias("records"))
+    g = star.groupBy(*by, "payment_type").agg(money_sum().alias("total_usd"),
+                                              record_count(star).alias("records"))
     group_total = F.sum("total_usd").over(Window.partitionBy(*by))
     return g.withColumn("pct_of_group", share_pct(F.col("total_usd"), group_total))
 
@@ -91,7 +116,7 @@ def quota_attainment(star: DataFrame, company: str = "Stryker", by: str = "sales
     the quota exactly, highest tier first.  With no prior year every quota
     column is null."""
     rows = star.filter(F.col("company_name") == company)
-    totals = rows.groupBy(by, "payment_year").agg(F.sum("payment_usd").alias("actual_usd"))
+    totals = rows.groupBy(by, "payment_year").agg(money_sum().alias("actual_usd"))
     totals = totals.withColumn("prior_year_usd", _prior_year("actual_usd", [by]))
     quota = (F.col("prior_year_usd") * growth_factor(growth)).cast("decimal(28,4)")
     out = totals.withColumn("quota_usd", quota)
@@ -109,7 +134,7 @@ def quota_attainment(star: DataFrame, company: str = "Stryker", by: str = "sales
 
 
 def monthly_group_totals(star: DataFrame, by: Sequence[str] = ("company_name",)) -> DataFrame:
-    return star.groupBy(*by, "payment_year", "payment_month").agg(F.sum("payment_usd").alias("monthly_total"))
+    return star.groupBy(*by, "payment_year", "payment_month").agg(money_sum().alias("monthly_total"))
 
 
 def ytd_payments(star: DataFrame, by: Sequence[str] = ("company_name",), where: Column | None = None) -> DataFrame:
@@ -149,7 +174,7 @@ def market_share(star: DataFrame, company: str | None = None, by: Sequence[str]
     """Each company's share of all companies' payments per group (default: per
     year); a company filter applies after the shares are computed.  Each window
     holds the companies of one group."""
-    totals = _where(star, where).groupBy(*by, "company_name").agg(F.sum("payment_usd").alias("total_usd"))
+    totals = _where(star, where).groupBy(*by, "company_name").agg(money_sum().alias("total_usd"))
     market = F.sum("total_usd").over(Window.partitionBy(*by)).cast(MONEY_TOTAL)
     out = (totals.withColumn("market_total_usd", market)
                  .withColumn("share_pct", share_pct(F.col("total_usd"), F.col("market_total_usd"))))
@@ -160,7 +185,7 @@ def rank_by_total(star: DataFrame, entity: Sequence[str], by: Sequence[str] = CO
                   where: Column | None = None, rank_col: str = "rank") -> DataFrame:
     """Total per ``entity`` within each ``by`` group, ranked descending (ties
     share a rank, gaps follow).  Large groups are ranked in distributed form."""
-    totals = _where(star, where).groupBy(*by, *entity).agg(F.sum("payment_usd").alias("total_usd"))
+    totals = _where(star, where).groupBy(*by, *entity).agg(money_sum().alias("total_usd"))
     return rank_within(totals, by, "total_usd", rank_col, tiebreak=list(entity))
 
 
@@ -186,8 +211,7 @@ def surgeon_concentration(star: DataFrame, k: int = 25) -> DataFrame:
 def district_rank_by_total(star: DataFrame) -> DataFrame:
     """Sales districts ranked by total within each company and year; a group
     holds at most one row per district of the geography seed, so a window."""
-    totals = star.groupBy("company_name", "payment_year", "sales_district").agg(
-        F.sum("payment_usd").alias("total_usd"))
+    totals = star.groupBy("company_name", "payment_year", "sales_district").agg(money_sum().alias("total_usd"))
     w = Window.partitionBy(*COMPANY_YEAR).orderBy(F.col("total_usd").desc())
     return totals.withColumn("district_rank", F.rank().over(w))
 
@@ -204,8 +228,7 @@ def gold_rows(star_view_rows: DataFrame, company: str = "Stryker") -> DataFrame:
 
 def payments_by_state(gold: DataFrame) -> DataFrame:
     """Total and records per state of the gold table."""
-    return gold.groupBy("state").agg(F.sum("payment_usd").alias("total_usd"),
-                                     F.count(F.lit(1)).alias("records"))
+    return gold.groupBy("state").agg(money_sum().alias("total_usd"), record_count(gold).alias("records"))
 
 
 def type_shares(star: DataFrame, by: Sequence[str], types: Sequence[str] = PAYMENT_TYPES) -> DataFrame:

@@ -129,24 +129,29 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
     step("gold", gold_path, lambda: sinks.replace_table(measures.gold_rows(rows, cfg.focal_company), gold_path))
     gold = spark.read.parquet(gold_path)
 
+    # Measures that only add amounts and count rows read a small stored cube.
+    cube_path = sinks.star_path(star_root, "payment_cube")
+    step("payment_cube", cube_path, lambda: sinks.replace_table(measures.payment_cube(rows), cube_path))
+    cube = spark.read.parquet(cube_path)
+
     ranks = reports.surgeon_ranks(reports.surgeon_summary(rows, cfg.report_year))
     monthly = reports.monthly_totals(rows, tables.dim_date, cfg.trend_years)
     report_frames: dict[str, Callable[[], DataFrame]] = {
         "surgeon_leaderboard": lambda: reports.surgeon_leaderboard(ranks, cfg.focal_company, cfg.leaderboard_size),
         "monthly_trend": lambda: reports.monthly_trend(monthly, "rows"),
         "monthly_trend_calendar": lambda: reports.monthly_trend(monthly, "calendar"),
-        "territory_scorecard_state": lambda: measures.territory_scorecard(rows, cfg.focal_company, "state"),
-        "territory_scorecard_district": lambda: measures.territory_scorecard(rows, cfg.focal_company,
+        "territory_scorecard_state": lambda: measures.territory_scorecard(cube, cfg.focal_company, "state"),
+        "territory_scorecard_district": lambda: measures.territory_scorecard(cube, cfg.focal_company,
                                                                              "sales_district"),
-        "payment_mix": lambda: measures.payment_mix(rows),
-        "quota_attainment": lambda: measures.quota_attainment(rows, cfg.focal_company, "sales_district",
+        "payment_mix": lambda: measures.payment_mix(cube),
+        "quota_attainment": lambda: measures.quota_attainment(cube, cfg.focal_company, "sales_district",
                                                               cfg.quota_growth),
         "kpi_summary": lambda: measures.kpi_summary(rows),
-        "ytd_payments": lambda: measures.ytd_payments(rows),
-        "yoy_growth": lambda: measures.yoy_growth(rows),
-        "rolling_12_month_avg": lambda: measures.rolling_12_month_avg(rows),
-        "market_share": lambda: measures.market_share(rows),
-        "district_rank_by_total": lambda: measures.district_rank_by_total(rows),
+        "ytd_payments": lambda: measures.ytd_payments(cube),
+        "yoy_growth": lambda: measures.yoy_growth(cube),
+        "rolling_12_month_avg": lambda: measures.rolling_12_month_avg(cube),
+        "market_share": lambda: measures.market_share(cube),
+        "district_rank_by_total": lambda: measures.district_rank_by_total(cube),
         "payments_by_state": lambda: measures.payments_by_state(gold),
         "executive_scorecard_page": lambda: pages.executive_scorecard(rows),
         "territory_page": lambda: pages.territory(rows, gold, cfg.focal_company, cfg.quota_growth),

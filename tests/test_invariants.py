@@ -88,3 +88,16 @@ def test_refresh_resumes_and_matches_direct_reports(spark, data_root, scratch_di
     direct = reports.surgeon_leaderboard(reports.surgeon_ranks(reports.surgeon_summary(rows, 2023)))
     stored = spark.read.parquet(sinks.output_path(scratch_dir, "reports", "surgeon_leaderboard"))
     assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in direct.collect())
+
+
+def test_measures_from_the_cube_equal_measures_from_rows(spark, data_root):
+    staged = spark.read.parquet(os.path.join(_folder(data_root, "odd"), "staged_payments.parquet"))
+    rows = star.star_rows(staged, star.build_dimensions(staged))
+    cube = measures.payment_cube(rows)
+    for make in (lambda d: measures.payment_mix(d), lambda d: measures.territory_scorecard(d, "Stryker", "state"),
+                 lambda d: measures.quota_attainment(d), lambda d: measures.ytd_payments(d),
+                 lambda d: measures.yoy_growth(d), lambda d: measures.rolling_12_month_avg(d),
+                 lambda d: measures.market_share(d), lambda d: measures.district_rank_by_total(d)):
+        a, b = make(rows), make(cube)
+        assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
+        assert Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
