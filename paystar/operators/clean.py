@@ -36,10 +36,17 @@ def _col_or(df: DataFrame, name: str | None, default: Column) -> Column:
 
 # ---------------------------------------------------------------- predicates
 
+def _payer_upper(payer: Column) -> Column:
+    """Upper-cased payer name, null as ''.  Outer blanks are left in place:
+    every rule looks for its keywords anywhere in the name, so they cannot
+    change a match, and stripping them would cost a regular expression per row."""
+    return F.upper(F.coalesce(payer, F.lit("")))
+
+
 def maker_predicate(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Column:
     """True when the payer name contains any orthopedic-maker keyword."""
     pattern = "|".join(cfg.maker_keywords)
-    return upper_stripped(F.col(C.PAYER_NAME)).rlike(pattern)
+    return _payer_upper(F.col(C.PAYER_NAME)).rlike(pattern)
 
 
 def specialty_predicate(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Column:
@@ -69,7 +76,7 @@ def filter_orthopedic(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Da
 
 def company_label(payer: Column, cfg: PipelineConfig = DEFAULT_CONFIG) -> Column:
     """Ordered keyword rules from payer name to company label; first match wins."""
-    p = upper_stripped(payer)
+    p = _payer_upper(payer)
     expr = None
     for rule in cfg.company_rules:
         if rule.all_of:
