@@ -3,11 +3,11 @@
 Fixed dimensions (companies, states, calendar days) have a size set by their
 seed and are broadcast directly.  A dimension derived from the data, such as
 surgeons, grows with it, so :func:`lookup_join` measures it first (rows and
-bytes of text) and broadcasts it only under a byte limit.  Beyond the limit it uses a shuffle join in which the
-hot keys of the large side (keys holding more than one partition's share of
-rows) are salted: their rows are spread over ``salts`` sub-keys and the
-matching small-side rows are copied once per sub-key, so no single task
-receives a hot key whole.
+bytes of text) and broadcasts it only under a byte limit.  Beyond the limit it
+uses a shuffle join in which the hot keys of the large side (keys holding more
+than one partition's share of rows) are salted: their rows are spread over
+``salts`` sub-keys and the matching small-side rows are copied once per
+sub-key, so no single task receives a hot key whole.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paystar.operators.keys import default_partitions
+from paystar.operators.keys import default_partitions, ensure_checkpoint_dir
 
 # Largest small side broadcast to every executor, in bytes of row data.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
@@ -59,8 +59,11 @@ def hot_keys(big: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
 
     There are at most ``partitions`` such keys, so the result is small by
     construction and safe to broadcast."""
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hot_rows"))
-    total = big.count()
+    ensure_checkpoint_dir(big.sparkSession)
+    # One pass over the large side: per-key counts are stored, and the total
+    # and the hot keys are both read from them.
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hot_rows")).checkpoint(eager=True)
+    total = counts.agg(F.sum("_hot_rows")).first()[0] or 0
     threshold = max(2, total // max(1, partitions))
     return counts.filter(F.col("_hot_rows") >= threshold).select(*keys)
 
