@@ -513,8 +513,7 @@ def executive_scorecard_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal company's district growth, quota attainment and states paid."""
     _, _, rows = _star(spark, data_dir)
-    gold = measures.gold_rows(rows.withColumn("payment_key", F.lit(None).cast("long")), CFG.focal_company)
-    return pages.territory(rows, gold, CFG.focal_company, CFG.quota_growth)
+    return pages.territory(rows, None, CFG.focal_company, CFG.quota_growth)
 
 
 def leaderboard_page(spark: SparkSession, data_dir: str) -> DataFrame:

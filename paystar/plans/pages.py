@@ -33,14 +33,17 @@ def executive_scorecard(star: DataFrame) -> DataFrame:
         share_pct(F.col("total_payments"), F.col("_market")).alias("market_share_pct"))
 
 
-def territory(star: DataFrame, gold: DataFrame, company: str = "Stryker", growth: str = "0.08") -> DataFrame:
+def territory(star: DataFrame, gold: DataFrame | None = None, company: str = "Stryker",
+              growth: str = "0.08") -> DataFrame:
     """The company's district growth and quota attainment per year, with the
-    number of distinct states paid in the district that year (from the gold
-    table)."""
+    number of distinct states paid in the district that year, counted on the
+    stored gold table when given, else on the company's star rows (the same
+    rows)."""
     growth_rows = measures.territory_scorecard(star, company, "sales_district")
     quota = measures.quota_attainment(star, company, "sales_district", growth).select(
         "sales_district", "payment_year", "quota_usd", "attainment_pct", "quota_tier")
-    states = gold.groupBy("sales_district", "payment_year").agg(F.countDistinct("state").alias("states_paid"))
+    paid = gold if gold is not None else star.filter(F.col("company_name") == company)
+    states = paid.groupBy("sales_district", "payment_year").agg(F.countDistinct("state").alias("states_paid"))
     return (growth_rows.join(quota, ["sales_district", "payment_year"])
                        .join(states, ["sales_district", "payment_year"], "left")
                        .select("sales_district", "payment_year", "total_usd", "prior_year_usd", "yoy_growth_pct",
