@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paystar.config import DEFAULT_CONFIG, PipelineConfig
 from paystar.functions import growth_pct, match_key, month_boundaries_between, whole_dollars
 from paystar.operators.ranking import rank_within
 
