@@ -83,3 +83,13 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, data_root):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_year_filter_prunes_stored_fact_partitions(spark, data_root, scratch_dir):
+    from paystar.plans.refresh import load_star, stored_star_rows
+    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "staged_payments.parquet"))
+    tables = load_star(staged, scratch_dir)
+    summary = reports.surgeon_summary(stored_star_rows(tables), 2023)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(payment_year" in plan and "(payment_year" in plan
+    assert "= 2023)" in plan
