@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 
 from paystar.operators.keys import default_partitions, ensure_checkpoint_dir
 
-# Largest small side broadcast to every executor, in bytes of row data.
+# Largest small side broadcast to every executor, in bytes of row data; the
+# session setting spark.paystar.broadcastBytes overrides it.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+BROADCAST_BYTES_CONF = "spark.paystar.broadcastBytes"
 
 
 def table_size(df: DataFrame) -> tuple[int, int]:
@@ -39,7 +41,7 @@ def table_size(df: DataFrame) -> tuple[int, int]:
 
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                broadcast_bytes: int = BROADCAST_BYTE_LIMIT, salts: int | None = None) -> DataFrame:
+                broadcast_bytes: int | None = None, salts: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (inner or left).
 
     ``small`` may hold several rows per key; each ``big`` row then meets all of
@@ -48,6 +50,8 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     keys = list(keys)
+    if broadcast_bytes is None:
+        broadcast_bytes = int(big.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(BROADCAST_BYTE_LIMIT)))
     _, size = table_size(small)
     if size <= broadcast_bytes:
         return big.join(F.broadcast(small), keys, how)

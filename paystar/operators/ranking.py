@@ -21,16 +21,21 @@ from pyspark.sql.window import Window
 from paystar.operators.joins import lookup_join
 from paystar.operators.keys import assign_keys, ensure_checkpoint_dir
 
+# Largest group ranked by window functions in one task; the session setting
+# spark.paystar.windowRowLimit overrides it.
 WINDOW_ROW_LIMIT = 1_000_000
+WINDOW_ROWS_CONF = "spark.paystar.windowRowLimit"
 
 
 def rank_within(df: DataFrame, group: Sequence[str], value: str, rank_col: str,
                 percentile_col: str | None = None, tiebreak: Sequence[str] = (),
-                window_rows: int = WINDOW_ROW_LIMIT) -> DataFrame:
+                window_rows: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1 + rows of the group with a larger ``value`` (ties
     share a rank, gaps follow) and optionally ``percentile_col`` =
     (rows with a smaller value) / (group rows - 1), 0 for a lone row."""
     group = list(group)
+    if window_rows is None:
+        window_rows = int(df.sparkSession.conf.get(WINDOW_ROWS_CONF, str(WINDOW_ROW_LIMIT)))
     # The input is usually an aggregate of many payment rows: store it once so
     # the size check and the ranking do not both recompute it.
     ensure_checkpoint_dir(df.sparkSession)

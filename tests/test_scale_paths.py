@@ -93,3 +93,22 @@ def test_year_filter_prunes_stored_fact_partitions(spark, data_root, scratch_dir
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(payment_year" in plan and "(payment_year" in plan
     assert "= 2023)" in plan
+
+
+def test_limits_follow_session_settings(spark, data_root):
+    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "staged_payments.parquet"))
+    rows = star.star_rows(staged, star.build_dimensions(staged))
+    summary = reports.surgeon_summary(rows, 2023)
+    plain = rank_within(summary, ["company_name"], "total_paid", "r", "p",
+                        tiebreak=["surgeon_name", "specialty", "state", "city", "hospital_name"])
+    assert "windowspecdefinition(company_name" in plain._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.paystar.windowRowLimit", "0")
+    spark.conf.set("spark.paystar.broadcastBytes", "0")
+    try:
+        forced = rank_within(summary, ["company_name"], "total_paid", "r", "p",
+                             tiebreak=["surgeon_name", "specialty", "state", "city", "hospital_name"])
+        assert _rows(forced.select(*plain.columns)) == _rows(plain)
+        assert "windowspecdefinition(company_name" not in forced._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.paystar.windowRowLimit")
+        spark.conf.unset("spark.paystar.broadcastBytes")
