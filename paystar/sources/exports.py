@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from paystar import config as C
+from paystar.operators.keys import ensure_checkpoint_dir
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -206,6 +207,10 @@ def parse_export_layouts(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2
     # Blank physical lines hold no record.
     records = (assemble_records(picked.drop("_year"), block_lines)
                .filter((F.col("first_line") > 1) & (F.col("text") != "")))
+    if len(layouts) > 1:
+        # Each layout reads the assembled records: store them once.
+        ensure_checkpoint_dir(lines.sparkSession)
+        records = records.checkpoint(eager=True)
     parts = []
     for cols, files in layouts.items():
         schema = ", ".join(f"`{c}` string" for c in cols)

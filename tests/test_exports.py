@@ -135,3 +135,15 @@ def test_ingest_from_csv_files_round_trip(spark, data_root, scratch_dir):
     from_files = ingest.staging_rows(frames)
     from_table = ingest.staging_rows(ingest.year_frames(general, (2021, 2022, 2023)))
     assert Counter(tuple(r) for r in from_files.collect()) == Counter(tuple(r) for r in from_table.collect())
+
+
+def test_files_with_different_headers_are_aligned_by_name(spark):
+    # Two made-up export files whose headers list the same columns in another order.
+    rows = [("a/x_py2022.csv", 1, b"Record_ID,City"), ("a/x_py2022.csv", 2, b"1,Austin"),
+            ("a/y_py2023.csv", 1, b"City,Record_ID,Extra"), ("a/y_py2023.csv", 2, b"Dallas,2,"),
+            ("a/y_py2023.csv", 3, b"\"Fort"), ("a/y_py2023.csv", 4, b"Worth\",3,z")]
+    lines = spark.createDataFrame(rows, "file_name string, line_number bigint, line_bytes binary")
+    got = {r.Record_ID: r for r in exports.parse_export_lines(lines, (2022, 2023)).collect()}
+    assert (got["1"].City, got["1"].Extra) == ("Austin", None)
+    assert (got["2"].City, got["2"].Extra) == ("Dallas", None)
+    assert (got["3"].City, got["3"].Extra, got["3"].first_line) == ("Fort\nWorth", "z", 3)
