@@ -26,11 +26,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     When none is set, a folder under the session's warehouse location is used,
     which on a cluster is shared storage."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session has no local SparkContext; the server's setting applies.
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
