@@ -10,6 +10,7 @@ from paystar.functions.text import strip_ws
 # A plain decimal number: optional sign, digits with an optional point, optional
 # exponent.  Words such as nan or inf and accounting brackets do not match.
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ZERO_NUMBER = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_usd(col: Column) -> Column:
@@ -20,7 +21,11 @@ def parse_usd(col: Column) -> Column:
     or a value needing more than 12 integer digits, becomes null.
     """
     text = strip_ws(F.regexp_replace(col, r"[,$]", ""))
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("decimal(14,2)"))
+    # A zero with a large exponent (0e40) is zero; the decimal cast alone would
+    # reject it for its exponent.
+    zero = text.rlike(_ZERO_NUMBER)
+    return F.when(text.rlike(_PLAIN_NUMBER),
+                  F.when(zero, F.lit(0).cast("decimal(14,2)")).otherwise(text.try_cast("decimal(14,2)")))
 
 
 def whole_dollars(col: Column) -> Column:
