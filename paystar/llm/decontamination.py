@@ -66,7 +66,7 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_run: int = MIN_RUN) -> l
             if n >= min_run:
                 runs.append((i, j, n))
                 best = max(best, n)
-        for i, j, n in runs:
+        for i, j, n in sorted(runs):
             if n == best and not (any(used_a[i:i + n]) or any(used_b[j:j + n])):
                 used_a[i:i + n] = used_b[j:j + n] = b"\1" * n
                 tiles.append((i, j, n))

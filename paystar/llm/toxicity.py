@@ -100,24 +100,24 @@ SYMBOLS = ("other", "insult", "threat", "target", "negation", "report")
 
 @dataclass(frozen=True)
 class Grammar:
-    """The insults known, and the weight of each kind of match."""
+    """Beginnings of words that count as insults besides ``INSULTS``, and the weight of each kind of match."""
 
-    insults: frozenset[str] = INSULTS
+    stems: tuple[str, ...] = ()
     weights: tuple[float, ...] = tuple(PRIORS.values())
 
 
 @lru_cache(maxsize=4)
-def _compiled(insults: frozenset[str]) -> tuple[Transducer, str, dict[str, str], re.Pattern]:
+def _compiled(stems: tuple[str, ...]) -> tuple[Transducer, str, dict[str, str], re.Pattern]:
     machine = compose(compose(negation_scope(), reported_speech(), SYMBOLS), aim(), SYMBOLS)
     symbol = {w: s for s, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS),
-                                    ("threat", THREATS), ("insult", insults)) for w in words}
-    hit = re.compile(r"\b(?:" + "|".join(sorted(map(re.escape, insults | THREATS))) + r")\b")
-    return machine, next(iter(machine)), symbol, hit
+                                    ("threat", THREATS), ("insult", INSULTS)) for w in words}
+    known = [re.escape(w) for w in sorted(INSULTS | THREATS)] + [rf"{re.escape(s)}\w*" for s in stems]
+    return machine, next(iter(machine)), symbol, re.compile(rf"\b(?:{'|'.join(known)})\b")
 
 
-def count_matches(text: str | None, insults: frozenset[str] = INSULTS) -> list[int]:
+def count_matches(text: str | None, stems: tuple[str, ...] = ()) -> list[int]:
     """How often each of ``MATCHES`` occurs in the clauses of a text."""
-    machine, start, symbol, hit = _compiled(insults)
+    machine, start, symbol, hit = _compiled(stems)
     counts = dict.fromkeys(MATCHES, 0)
     text = (text or "").lower()
     if hit.search(text):
@@ -125,7 +125,8 @@ def count_matches(text: str | None, insults: frozenset[str] = INSULTS) -> list[i
             if hit.search(clause):
                 state = start
                 for word in _WORD.findall(clause):
-                    state, out = machine[state][symbol.get(word, "other")]
+                    kind = symbol.get(word) or ("insult" if word.startswith(stems) else "other")
+                    state, out = machine[state][kind]
                     if out in counts:
                         counts[out] += 1
     return list(counts.values())
@@ -138,27 +139,30 @@ def toxicity(text: Column, grammar: Grammar = Grammar()) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            counts = np.array([count_matches(t, grammar.insults) for t in texts], float).reshape(-1, len(MATCHES))
+            counts = np.array([count_matches(t, grammar.stems) for t in texts], float).reshape(-1, len(MATCHES))
             yield pd.Series(1 / (1 + np.exp(-(weights[0] + np.log1p(counts) @ weights[1:]).clip(-30, 30))))
     return score(text)
 
 
-def _new_insults(sample: DataFrame, least_rows: int = 10, least_share: float = 0.02) -> frozenset[str]:
-    """Words typical of toxic texts in which the grammar finds nothing.
+def _new_stems(sample: DataFrame, least_rows: int = 3, least_share: float = 0.03) -> tuple[str, ...]:
+    """Beginnings of words (4 to 8 letters) typical of toxic texts in which the grammar finds nothing.
 
-    A word counts if it is in ``least_share`` of these texts, in ``least_rows`` at
-    least, and in hardly any harmless text."""
+    A stem counts if it is in ``least_share`` of these texts, in ``least_rows`` at
+    least, and eight times as often as in harmless texts.  Stems also catch
+    inflected forms."""
     silent = F.forall("counts", lambda n: n == 0)
     missed = sample.filter((F.col("label") == 1) & silent).count()
     if missed < least_rows:
-        return frozenset()
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))
-    found = (sample.filter((F.col("label") == 0) | silent).select("label", F.explode(words).alias("word"))
-             .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
+        return ()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{4,8}"), F.lit(0)))
+    stems = F.array_distinct(F.concat(words, F.flatten(F.transform(words, lambda w: F.array(*[F.left(w, F.lit(n)) for n in range(4, 8)])))))
+    found = (sample.filter((F.col("label") == 0) | silent).select("label", F.explode(stems).alias("stem"))
+             .groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
              .filter((F.col("toxic") >= max(least_rows, least_share * missed))
-                     & (F.col("harmless") * 50 <= F.col("toxic")))
-             .orderBy(F.desc("toxic"), "word").limit(int(1 / least_share) * 10))
-    return frozenset(r.word for r in found.collect())
+                     & (F.col("harmless") * 8 <= F.col("toxic")))
+             .orderBy(F.desc("toxic"), "stem").limit(int(10 / least_share)))
+    stems = {r.stem for r in found.collect()}
+    return tuple(sorted(s for s in stems if not any(s[:n] in stems for n in range(4, len(s)))))
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", ridge: float = 1.0) -> Grammar:
@@ -171,14 +175,13 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", ridge: fl
     rows = labelled.filter(F.col(label).isNotNull()).select(
         F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
 
-    def counted(insults: frozenset[str]) -> DataFrame:
-        count = F.pandas_udf(lambda texts: texts.map(lambda t: count_matches(t, insults)), "array<int>")
-        return rows.withColumn("counts", count("text"))
-    insults = INSULTS
-    sample = checkpointed(counted(insults))
-    if more := _new_insults(sample):
-        insults = insults | more
-        sample = counted(insults)
+    def counted(stems: tuple[str, ...]) -> DataFrame:
+        count = F.pandas_udf(lambda texts: texts.map(lambda t: count_matches(t, stems)), "array<int>")
+        return rows.select("text", "label", count("text").alias("counts"))
+    sample = checkpointed(counted(()))
+    if stems := _new_stems(sample):
+        rows = sample
+        sample = counted(stems)
     seen = sample.groupBy("counts", "label").count().collect()
     priors = weights = np.array(list(PRIORS.values()))
     if seen:
@@ -191,4 +194,4 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", ridge: fl
             bend = (x.T * (n * p * (1 - p))) @ x + ridge * np.eye(len(priors))
             step = np.linalg.solve(bend, slope)
             weights = weights + step * min(1, 2 / max(1e-9, np.abs(step).max()))
-    return Grammar(insults, tuple(map(float, weights)))
+    return Grammar(stems, tuple(map(float, weights)))
