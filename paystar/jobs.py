@@ -174,8 +174,16 @@ def union_source_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing-value percentage of every export column over the filtered rows."""
-    return ingest.null_audit(ingest.orthopedic_rows(_yearly_frames(spark, data_dir), CFG), CFG)
+    """Missing-value percentage of every export column over the filtered rows.
+
+    Saves all rows as CSV and prints the 15 highest."""
+    path = sinks.output_path(output_root(spark, "null_audit"), "null_audit")
+    sinks.write_csv(ingest.null_audit(ingest.orthopedic_rows(_yearly_frames(spark, data_dir), CFG), CFG), path)
+    audit = (sinks.read_csv_text(spark, path, ["column", "null_pct"])
+             .select("column", F.col("null_pct").cast("double").alias("null_pct"))
+             .orderBy(F.col("null_pct").desc_nulls_last(), "column"))
+    audit.show(15, truncate=False)
+    return audit
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

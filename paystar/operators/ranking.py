@@ -1,13 +1,10 @@
-"""Ranking within groups that may be large.
+"""Ranking within groups of any size.
 
-``rank()`` and ``percent_rank()`` over ``Window.partitionBy(group)`` sort each
-group inside one task.  :func:`rank_within` first measures the largest group (a
-small aggregate).  Groups under ``window_rows`` use the window functions; larger
-ones use a distributed form: rows are numbered in (group, value descending)
-order by :func:`~paystar.operators.keys.assign_keys`, and the rank and the
-ascending percentile follow from the first and last numbers of each group and
-of each tie, which are plain aggregates joined back with
-:func:`~paystar.operators.joins.lookup_join`.  Both forms give identical results.
+``rank()`` over ``Window.partitionBy(group)`` sorts each group inside one task.
+Here the rows are numbered in (group, value descending) order by
+:func:`~paystar.operators.keys.assign_keys`, which spreads a group over many
+tasks.  Rank and percentile follow from the first and last numbers of each group
+and of each tie, which are plain aggregates joined back.
 """
 
 from __future__ import annotations
@@ -16,49 +13,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from paystar.operators.joins import lookup_join
-from paystar.operators.keys import assign_keys, ensure_checkpoint_dir
+from paystar.operators.keys import assign_keys
 
-# Largest group ranked by window functions in one task; the session setting
-# spark.paystar.windowRowLimit overrides it.
-WINDOW_ROW_LIMIT = 1_000_000
-WINDOW_ROWS_CONF = "spark.paystar.windowRowLimit"
+
+def _join_back(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join per-key totals to rows; null keys match each other."""
+    renamed = totals.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    return rows.join(renamed, same).drop(*[f"_k_{k}" for k in keys])
 
 
 def rank_within(df: DataFrame, group: Sequence[str], value: str, rank_col: str,
-                percentile_col: str | None = None, tiebreak: Sequence[str] = (),
-                window_rows: int | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1 + rows of the group with a larger ``value`` (ties
-    share a rank, gaps follow) and optionally ``percentile_col`` =
-    (rows with a smaller value) / (group rows - 1), 0 for a lone row."""
+                percentile_col: str | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``df`` in their order, then ``rank_col`` = 1 + rows of the
+    group with a larger ``value`` (ties share a rank, gaps follow) and optionally
+    ``percentile_col`` = (rows with a smaller value) / (group rows - 1), 0 for a
+    lone row."""
     group = list(group)
-    if window_rows is None:
-        window_rows = int(df.sparkSession.conf.get(WINDOW_ROWS_CONF, str(WINDOW_ROW_LIMIT)))
-    # The input is usually an aggregate of many payment rows: store it once so
-    # the size check and the ranking do not both recompute it.
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= window_rows:
-        desc = Window.partitionBy(*group).orderBy(F.col(value).desc())
-        out = df.withColumn(rank_col, F.rank().over(desc))
-        if percentile_col:
-            asc = Window.partitionBy(*group).orderBy(F.col(value).asc())
-            out = out.withColumn(percentile_col, F.percent_rank().over(asc))
-        return out
-
     numbered = assign_keys(df, [*group, F.col(value).desc(), *tiebreak], "_rn")
-    groups = numbered.groupBy(*group).agg(F.min("_rn").alias("_g_first"), F.max("_rn").alias("_g_last"),
-                                          F.count(F.lit(1)).alias("_g_rows"))
+    groups = numbered.groupBy(*group).agg(F.min("_rn").alias("_g_first"), F.max("_rn").alias("_g_last"))
     ties = numbered.groupBy(*group, value).agg(F.min("_rn").alias("_t_first"), F.max("_rn").alias("_t_last"))
-    out = lookup_join(lookup_join(numbered, groups, group), ties, [*group, value])
-    out = out.withColumn(rank_col, (F.col("_t_first") - F.col("_g_first") + 1).cast("int"))
+    out = _join_back(_join_back(numbered, groups, group), ties, [*group, value])
+    added = [(F.col("_t_first") - F.col("_g_first") + 1).cast("int").alias(rank_col)]
     if percentile_col:
-        out = out.withColumn(
-            percentile_col,
-            F.when(F.col("_g_rows") > 1,
-                   (F.col("_g_last") - F.col("_t_last")).cast("double") / (F.col("_g_rows") - 1).cast("double"))
-            .otherwise(F.lit(0.0)))
-    return out.drop("_rn", "_g_first", "_g_last", "_g_rows", "_t_first", "_t_last")
+        others = (F.col("_g_last") - F.col("_g_first")).cast("double")
+        below = (F.col("_g_last") - F.col("_t_last")).cast("double")
+        added.append(F.when(others > 0, below / others).otherwise(F.lit(0.0)).alias(percentile_col))
+    return out.select(*[F.col(c) for c in df.columns], *added)

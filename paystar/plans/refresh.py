@@ -66,8 +66,10 @@ def stored_star_rows(tables: StarTables) -> DataFrame:
 
 
 def _signature(frames: Sequence[DataFrame], cfg: PipelineConfig) -> str:
-    """Fingerprint of a refresh's inputs: the files its frames read and its parameters."""
-    files = sorted({f for df in frames for f in df.inputFiles()})
+    """Fingerprint of a refresh's inputs: path, size and modification time of the files read, and its parameters."""
+    names = sorted({f for df in frames for f in df.inputFiles()})
+    listed = frames[0].sparkSession.read.format("binaryFile").load(names) if names else None
+    files = sorted(map(tuple, listed.select("path", "length", "modificationTime").collect())) if names else []
     h = hashlib.sha256(repr((files, cfg)).encode())
     return h.hexdigest()
 
@@ -97,7 +99,7 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
 
     def step(name: str, path: str, build: Callable[[], int]) -> None:
         nonlocal upstream_ran
-        if resume and not upstream_ran and _done(spark, root, name, signature):
+        if resume and not upstream_ran and _done(spark, root, name, signature) and sinks.is_stored(spark, path):
             rows = spark.read.parquet(sinks.output_path(root, "_manifest", name)).first()["rows"]
             log.append((name, path, int(rows), "complete"))
             return
@@ -134,10 +136,17 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
     step("payment_cube", cube_path, lambda: sinks.replace_table(measures.payment_cube(rows), cube_path))
     cube = spark.read.parquet(cube_path)
 
-    ranks = reports.surgeon_ranks(reports.surgeon_summary(rows, cfg.report_year))
+    ranks_path = sinks.output_path(root, "reports", "surgeon_ranks")
+    step("surgeon_ranks", ranks_path, lambda: sinks.replace_table(
+        reports.surgeon_ranks(reports.surgeon_summary(rows, cfg.report_year)), ranks_path))
+    ranks = spark.read.parquet(ranks_path)
     monthly = reports.monthly_totals(rows, tables.dim_date, cfg.trend_years)
     report_frames: dict[str, Callable[[], DataFrame]] = {
         "surgeon_leaderboard": lambda: reports.surgeon_leaderboard(ranks, cfg.focal_company, cfg.leaderboard_size),
+        "surgeon_summary": lambda: reports.surgeon_summary(rows, cfg.report_year),
+        "surgeon_rank_by_total": lambda: measures.surgeon_rank_by_total(rows),
+        "surgeon_concentration": lambda: measures.surgeon_concentration(rows),
+        "monthly_totals": lambda: monthly,
         "monthly_trend": lambda: reports.monthly_trend(monthly, "rows"),
         "monthly_trend_calendar": lambda: reports.monthly_trend(monthly, "calendar"),
         "territory_scorecard_state": lambda: measures.territory_scorecard(cube, cfg.focal_company, "state"),

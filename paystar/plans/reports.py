@@ -3,8 +3,8 @@
 Both start from star rows (payments with their dimension attributes).  The
 aggregations shuffle only partial aggregates, so a hot surgeon or company never
 reaches one reducer whole.  Ranking within a company goes through
-:func:`~paystar.operators.ranking.rank_within`, which switches to a
-distributed form for large companies; the monthly windows run over at most one
+:func:`~paystar.operators.ranking.rank_within`, which spreads a company over
+many tasks; the monthly windows run over at most one
 row per company and calendar month.
 """
 

@@ -2,9 +2,8 @@
 
 Three dimensions have a fixed size set by their seed (7 companies, 50 states,
 2,922 calendar days) and are broadcast into every join.  The surgeon dimension
-is derived from the data and grows with it; its joins go through
-:func:`~paystar.operators.joins.lookup_join`, which broadcasts it only under a
-checked row count and otherwise salts hot keys.
+is derived from the data and grows with it, so adaptive execution chooses how
+to join it and splits hot keys.
 
 Surgeon identity is compared upper-cased with trailing blanks removed, so case
 variants and trailing blanks of one name fall together.  Two match modes build
@@ -29,7 +28,6 @@ from pyspark.sql import types as T
 from paystar import config as C
 from paystar.config import DEFAULT_CONFIG, PipelineConfig
 from paystar.functions import date_key, match_key, week_of_year
-from paystar.operators.joins import lookup_join
 from paystar.operators.keys import assign_keys
 
 SURGEON_COLUMNS = ("surgeon_name", "npi", "specialty", "city", "state", "hospital_name")
@@ -168,7 +166,8 @@ def star_rows(staging: DataFrame, dims: Dimensions, match: str = NAME_STATE,
     attributes here saves joining the fact back to its dimensions for reports.
     """
     match_cols = _surgeon_match_keys(match)
-    pay = staging.filter(F.col("payment_usd") > 0)
+    # Payments without a surgeon name match no surgeon: keep them out of the join.
+    pay = staging.filter((F.col("payment_usd") > 0) & (F.trim("surgeon_name") != ""))
     pay = pay.withColumn("_date_key", date_key(F.col("payment_date")).cast("int"))
     pay = pay.withColumn("_state_key", match_key(F.col("state")))
     for c in match_cols:
@@ -186,7 +185,7 @@ def star_rows(staging: DataFrame, dims: Dimensions, match: str = NAME_STATE,
     rows = (pay.join(F.broadcast(company), "company_name")
                .join(F.broadcast(geo), "_state_key")
                .join(F.broadcast(cal), "_date_key"))
-    rows = lookup_join(rows, surgeon, [f"_m_{c}" for c in match_cols])
+    rows = rows.join(surgeon, [f"_m_{c}" for c in match_cols])
     out = rows.withColumn("date_key", F.col("_date_key"))
     if surgeon_attributes:
         for c in SURGEON_COLUMNS:
@@ -211,7 +210,7 @@ def star_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
     rows = (fact.join(F.broadcast(company), "company_key")
                 .join(F.broadcast(geo), "geo_key")
                 .join(F.broadcast(cal), "date_key"))
-    rows = lookup_join(rows, dims.surgeon, ["surgeon_key"])
+    rows = rows.join(dims.surgeon, "surgeon_key")
     return rows.select(*STAR_VIEW_COLUMNS)
 
 

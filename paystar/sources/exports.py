@@ -105,12 +105,38 @@ def read_yearly_exports(spark: SparkSession, folder: str, years: Iterable[int],
 
 # --------------------------------------------------------- raw export lines
 
-def _quotes(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+# A quote opens a field only where the field starts; elsewhere it is plain text.
+# The possessive loops take time and stack in proportion to no field's length.
+_QUOTED_FIELD = r'(?:^|(?<=,))"(?:[^"]++|"")*+"'
+_REST_OF_QUOTED = r'^(?:[^"]++|"")*+"'
+
+
+def _leaves_open(text: Column) -> Column:
+    """Whether a line that starts outside quotes ends inside a quoted field."""
+    return F.regexp_replace(text, _QUOTED_FIELD, "q").rlike('(?:^|,)"')
+
+
+def _line_effect(text: Column) -> dict[str, Column]:
+    """What a line does to the quote state: ``_set`` it (true: inside) or, where that is null, ``_flip`` it or not."""
+    from_outside = _leaves_open(text)
+    from_inside = F.when(text.rlike(_REST_OF_QUOTED), _leaves_open(F.regexp_replace(text, _REST_OF_QUOTED, "q"))) \
+        .otherwise(F.lit(True))
+    return {"_set": F.when(from_outside == from_inside, from_outside), "_flip": (from_outside & ~from_inside).cast("int")}
+
+
+def _running_state(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add ``_flips`` and ``_last``: the quote state before a row is their sum modulo 2.
+
+    ``_last`` is null where no earlier row of the group sets the state; the
+    state before the group then takes its place."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_flips", F.coalesce(F.sum("_flip").over(earlier), F.lit(0)))
+            .withColumn("_anchor", F.when(F.col("_set").isNotNull(), (F.col("_set").cast("int") + F.col("_flips")) % 2))
+            .withColumn("_last", F.last("_anchor", ignorenulls=True).over(earlier)))
 
 
 def _fields_outside_quotes(text: Column) -> Column:
-    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(text, _QUOTED_FIELD, "q")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
@@ -127,12 +153,12 @@ def _select_year_files(lines: DataFrame, years: Iterable[int]) -> DataFrame:
 def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     """Group the physical lines of CSV files into logical records.
 
-    A line starts a record when the number of double quotes before it in its
-    file is even (it is not inside a quoted field).  That needs a running sum
-    along each file; it is computed in two levels so no file passes through one
-    task: a per-block running sum inside fixed blocks of ``block_lines`` lines,
-    plus each block's offset from a small table of block totals.  The record of
-    a line is then the latest record start at or before it, found the same way.
+    A line starts a record unless it is inside a quoted field.  Where a line ends,
+    inside or outside, depends on where it starts, so each line is read from both
+    states and the outcomes are chained along the file.  That is done in two
+    levels so no file passes through one task: inside fixed blocks of
+    ``block_lines`` lines, then over one row per block.  The record of a line is
+    the latest record start at or before it, found the same way.
 
     Returns ``file_name, first_line, text`` with one row per record; the text of
     a record spanning lines keeps its line feeds.
@@ -140,17 +166,20 @@ def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     t = (lines
          .withColumn("text", F.decode("line_bytes", "ISO-8859-1"))
          .withColumn("_block", F.floor(F.col("line_number") / block_lines))
-         .withColumn("_odd", (_quotes(F.col("text")) % 2).cast("int")))
+         .withColumns(_line_effect(F.col("text"))))
     in_block = Window.partitionBy("file_name", "_block").orderBy("line_number")
-    t = t.withColumn("_odd_before_local",
-                     F.coalesce(F.sum("_odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    blocks = t.groupBy("file_name", "_block").agg(F.sum("_odd").alias("_block_odd"))
     along = Window.partitionBy("file_name").orderBy("_block")
-    blocks = blocks.withColumn(
-        "_odd_before_block",
-        F.coalesce(F.sum("_block_odd").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    t = t.join(blocks.select("file_name", "_block", "_odd_before_block"), ["file_name", "_block"])
-    t = t.withColumn("_starts", ((F.col("_odd_before_local") + F.col("_odd_before_block")) % 2) == 0)
+    t = _running_state(t, ["file_name", "_block"], "line_number")
+    blocks = t.groupBy("file_name", "_block").agg(
+        F.sum("_flip").alias("_total"),
+        F.max_by("_anchor", F.when(F.col("_anchor").isNotNull(), F.col("line_number"))).alias("_end"))
+    blocks = _running_state(
+        blocks.select("file_name", "_block", ((F.col("_end") + F.col("_total")) % 2 == 1).alias("_set"),
+                      F.when(F.col("_end").isNull(), F.col("_total") % 2).otherwise(0).alias("_flip")),
+        ["file_name"], "_block")
+    before = (F.coalesce("_last", F.lit(0)) + F.col("_flips")) % 2
+    t = t.join(blocks.select("file_name", "_block", before.alias("_before")), ["file_name", "_block"])
+    t = t.withColumn("_starts", (F.coalesce("_last", "_before") + F.col("_flips")) % 2 == 0)
     start_line = F.when(F.col("_starts"), F.col("line_number"))
     t = t.withColumn("_start_local", F.max(start_line).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     last_start = t.groupBy("file_name", "_block").agg(F.max(start_line).alias("_block_last_start"))

@@ -8,10 +8,10 @@ which keeps them readable from a new session without relying on a metastore.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 
 def _join(root: str, *parts: str) -> str:
@@ -127,3 +127,11 @@ def gold_path(root: str) -> str:
 
 def output_path(root: str, *parts: str) -> str:
     return _join(root, *parts)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table can be read at ``path``."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False

@@ -147,3 +147,21 @@ def test_files_with_different_headers_are_aligned_by_name(spark):
     assert (got["1"].City, got["1"].Extra) == ("Austin", None)
     assert (got["2"].City, got["2"].Extra) == ("Dallas", None)
     assert (got["3"].City, got["3"].Extra, got["3"].first_line) == ("Fort\nWorth", "z", 3)
+
+
+def test_stray_and_long_quotes_parse_as_the_csv_module_does(spark):
+    """Made-up lines: quotes inside unquoted fields, a very long field, fields with line feeds."""
+    import csv
+    import io
+    fields = [["1", '5" screw', "a"], ["2", 'x"y"z', "b"], ["3", "w" * 100_000, "c"], ["4", 'two\nlines, "quoted"', "d"],
+              ["5", "three\n\nlines", "e"], ["6", '"', "f"], ["7", "", "g"]]
+    text = "id,note,tag\n"
+    for k, row in enumerate(fields):
+        plain = k < 2  # written without quotes, as careless exports do
+        text += ",".join(f if plain or not set(f) & set('",\n') else '"' + f.replace('"', '""') + '"' for f in row) + "\n"
+    assert list(csv.reader(io.StringIO(text)))[1:] == fields
+    lines = [("x/py2021.csv", n, bytearray(line.encode("latin-1"))) for n, line in enumerate(text[:-1].split("\n"), 1)]
+    df = spark.createDataFrame(lines, "file_name string, line_number bigint, line_bytes binary")
+    for block in (65536, 2, 1):
+        got = exports.parse_export_lines(df, (2021,), block_lines=block).orderBy("id").collect()
+        assert [[r.id, r.note or "", r.tag] for r in got] == fields

@@ -101,3 +101,13 @@ def test_measures_from_the_cube_equal_measures_from_rows(spark, data_root):
         a, b = make(rows), make(cube)
         assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
         assert Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
+
+
+def test_new_data_under_an_old_name_changes_the_refresh_signature(spark, scratch_dir):
+    from paystar.config import DEFAULT_CONFIG
+    from paystar.plans.refresh import _signature
+    path, seen = f"{scratch_dir}/part.parquet", []
+    for rows in (10, 10_000):
+        spark.range(rows).toPandas().to_parquet(path)
+        seen += [_signature([spark.read.parquet(path)], DEFAULT_CONFIG) for _ in range(2)]
+    assert seen[0] == seen[1] != seen[2] == seen[3]

@@ -15,17 +15,16 @@ from paystar.plans import reports
 def test_rank_and_percentile_worked_case(spark):
     df = spark.createDataFrame([("c", Decimal(t), i) for i, t in enumerate(["300", "300", "200", "100"])],
                                "company_name string, total_paid decimal(24,2), i int")
-    for limit in (1_000_000, 0):
-        out = rank_within(df, ["company_name"], "total_paid", "r", "p", tiebreak=["i"], window_rows=limit)
-        got = sorted((r.i, r.r, round(r.p * 100, 1)) for r in out.collect())
-        assert got == [(0, 1, 66.7), (1, 1, 66.7), (2, 3, 33.3), (3, 4, 0.0)]
+    out = rank_within(df, ["company_name"], "total_paid", "r", "p", tiebreak=["i"])
+    assert out.columns == ["company_name", "total_paid", "i", "r", "p"]
+    got = sorted((r.i, r.r, round(r.p * 100, 1)) for r in out.collect())
+    assert got == [(0, 1, 66.7), (1, 1, 66.7), (2, 3, 33.3), (3, 4, 0.0)]
 
 
 def test_lone_row_scores_zero(spark):
     df = spark.createDataFrame([("c", Decimal("5"))], "company_name string, v decimal(24,2)")
-    for limit in (1_000_000, 0):
-        r = rank_within(df, ["company_name"], "v", "r", "p", window_rows=limit).first()
-        assert (r.r, r.p) == (1, 0.0)
+    r = rank_within(df, ["company_name"], "v", "r", "p").first()
+    assert (r.r, r.p) == (1, 0.0)
 
 
 def test_whole_dollars_rounds_halves_up(spark):

@@ -1,7 +1,5 @@
-"""The paths taken on large data give the same results as the small-data ones.
-
-Limits are forced down so that the salted join and the distributed ranking run
-on the sample tables, where the broadcast and window forms would be chosen."""
+"""Numbering, ranking and the star load work without gathering a group in one task,
+and give what the plain window functions give."""
 
 from __future__ import annotations
 
@@ -11,7 +9,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paystar.operators import joins
 from paystar.operators.keys import assign_keys
 from paystar.operators.ranking import rank_within
 from paystar.plans import measures, reports, star
@@ -28,35 +25,17 @@ def test_assign_keys_is_dense_and_ordered(spark):
     assert _rows(keyed.select("v", "id", "k")) == _rows(want.select("v", "id", "k"))
 
 
-def test_salted_join_equals_broadcast_join(spark, data_root):
-    staged = spark.read.parquet(os.path.join(data_root, "sf0.01", "staged_payments.parquet"))
-    dims = star.build_dimensions(staged)
-    small = dims.surgeon.select("surgeon_name", "state", "surgeon_key")
-    big = staged.select("record_id", "surgeon_name", "state", "payment_usd")
-    plain = big.join(small, ["surgeon_name", "state"])
-    salted = joins.lookup_join(big, small, ["surgeon_name", "state"], broadcast_bytes=0, salts=5)
-    assert _rows(salted.select(*plain.columns)) == _rows(plain)
-    left = joins.lookup_join(big, small, ["surgeon_name", "state"], how="left", broadcast_bytes=0, salts=3)
-    assert _rows(left.select(*plain.columns)) == _rows(big.join(small, ["surgeon_name", "state"], "left")
-                                                     .select(*plain.columns))
-
-
-def test_hot_keys_are_found(spark, data_root):
-    staged = spark.read.parquet(os.path.join(data_root, "sf0.01", "staged_payments.parquet"))
-    # One physician holds about a tenth of the rows: more than one of 20 partitions.
-    hot = [r.surgeon_name for r in joins.hot_keys(staged, ["surgeon_name"], 20).collect()]
-    assert any(n.upper().startswith("MARISOL QUENNEVILLE") for n in hot)
-
-
 def test_distributed_ranking_equals_windows(spark, data_root):
     staged = spark.read.parquet(os.path.join(data_root, "sf0.01", "staged_payments.parquet"))
     dims = star.build_dimensions(staged)
     rows = star.star_rows(staged, dims)
     summary = reports.surgeon_summary(rows, 2023)
     tb = ["surgeon_name", "specialty", "state", "city", "hospital_name", "region", "sales_district"]
-    small = rank_within(summary, ["company_name"], "total_paid", "r", "p", tiebreak=tb)
-    large = rank_within(summary, ["company_name"], "total_paid", "r", "p", tiebreak=tb, window_rows=0)
-    assert _rows(large.select(*small.columns)) == _rows(small)
+    by_company = Window.partitionBy("company_name")
+    windows = (summary.withColumn("r", F.rank().over(by_company.orderBy(F.desc("total_paid"))))
+               .withColumn("p", F.percent_rank().over(by_company.orderBy("total_paid"))))
+    ranked = rank_within(summary, ["company_name"], "total_paid", "r", "p", tiebreak=tb)
+    assert ranked.columns == windows.columns and _rows(ranked) == _rows(windows)
     totals = measures.surgeon_rank_by_total(rows)
     assert totals.filter(F.col("surgeon_rank") == 1).count() >= totals.select("company_name", "payment_year") \
         .distinct().count()
@@ -93,22 +72,3 @@ def test_year_filter_prunes_stored_fact_partitions(spark, data_root, scratch_dir
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(payment_year" in plan and "(payment_year" in plan
     assert "= 2023)" in plan
-
-
-def test_limits_follow_session_settings(spark, data_root):
-    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "staged_payments.parquet"))
-    rows = star.star_rows(staged, star.build_dimensions(staged))
-    summary = reports.surgeon_summary(rows, 2023)
-    plain = rank_within(summary, ["company_name"], "total_paid", "r", "p",
-                        tiebreak=["surgeon_name", "specialty", "state", "city", "hospital_name"])
-    assert "windowspecdefinition(company_name" in plain._jdf.queryExecution().executedPlan().toString()
-    spark.conf.set("spark.paystar.windowRowLimit", "0")
-    spark.conf.set("spark.paystar.broadcastBytes", "0")
-    try:
-        forced = rank_within(summary, ["company_name"], "total_paid", "r", "p",
-                             tiebreak=["surgeon_name", "specialty", "state", "city", "hospital_name"])
-        assert _rows(forced.select(*plain.columns)) == _rows(plain)
-        assert "windowspecdefinition(company_name" not in forced._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.paystar.windowRowLimit")
-        spark.conf.unset("spark.paystar.broadcastBytes")
