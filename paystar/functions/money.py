@@ -40,11 +40,20 @@ def whole_dollars(col: Column) -> Column:
     )
 
 
+def rounded_pct(part: Column, whole: Column) -> Column:
+    """part x 100 / whole of two decimals, rounded half up to 1 decimal; null
+    when whole is 0.  Tenths of a percent are counted by remainder: a quotient
+    cut to some decimals first could round up twice."""
+    size = F.nullif(F.abs(whole), F.lit(0))
+    doubled = F.abs(part) * F.lit(2000) + size
+    tenths = (doubled - doubled % (size * F.lit(2))) / (size * F.lit(2))
+    return F.when((part < 0) != (whole < 0), -tenths).otherwise(tenths).cast("double") / F.lit(10.0)
+
+
 def growth_pct(current: Column, prior: Column) -> Column:
     """(current - prior) / prior x 100, rounded half up to 1 decimal; null
-    unless prior > 0.  Computed in decimal so the rounding is exact."""
-    ratio = F.try_divide((current - prior) * F.lit(100), prior)
-    return F.when(prior > 0, F.round(ratio, 1).cast("double"))
+    unless prior > 0."""
+    return F.when(prior > 0, rounded_pct(current - prior, prior))
 
 
 def share_pct(part: Column, whole: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paystar.config import PAYMENT_TYPES
-from paystar.functions import growth_pct, share_pct
+from paystar.functions import growth_pct, rounded_pct, share_pct
 from paystar.operators.ranking import rank_within
 
 COMPANY_YEAR = ("company_name", "payment_year")
@@ -128,8 +128,7 @@ def quota_attainment(star: DataFrame, company: str = "Stryker", by: str = "sales
     return out.select(
         by, "payment_year", "actual_usd", "prior_year_usd", "quota_usd",
         (F.col("actual_usd") - F.col("quota_usd")).cast("decimal(29,4)").alias("gap_to_quota_usd"),
-        F.round(F.try_divide(F.col("actual_usd") * F.lit(100), F.col("quota_usd")), 1).cast("double")
-        .alias("attainment_pct"),
+        rounded_pct(F.col("actual_usd"), F.col("quota_usd")).alias("attainment_pct"),
         tier.alias("quota_tier"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paystar.config import PAYMENT_TYPES
-from paystar.functions import growth_pct, share_pct
+from paystar.functions import growth_pct, rounded_pct, share_pct
 from paystar.plans import measures, reports
 
 # Output column of each payment type's share on the leaderboard page.
@@ -76,6 +76,6 @@ def trend(star: DataFrame, calendar: DataFrame, years: tuple[int, int] = (2021,
     yearly = yearly.select(
         "company_name", F.col("payment_year").alias("year"),
         F.col("_actual").alias("year_total"), quota.alias("year_quota_usd"),
-        F.round(F.try_divide(F.col("_actual") * F.lit(100), quota), 1).cast("double").alias("year_attainment_pct"))
+        rounded_pct(F.col("_actual"), quota).alias("year_attainment_pct"))
     return (trend_rows.join(yearly, ["company_name", "year"], "left")
                       .orderBy("company_name", "month_start"))

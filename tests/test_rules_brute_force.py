@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
-from paystar.functions import parse_mdy_date, parse_usd, strip_ws, title_case
+from paystar.functions import growth_pct, parse_mdy_date, parse_usd, rounded_pct, strip_ws, title_case
 
 
 def _strings(alphabet, n, max_len, seed):
@@ -56,3 +56,25 @@ def test_dates_match_python_parse(spark):
         except ValueError:
             return None
     assert got == [py(s) for (s,) in rows]
+
+
+def test_percentages_round_once(spark):
+    rng = random.Random(5)
+    cents = lambda top: Decimal(rng.randint(-top, top)).scaleb(-2)
+    rows = [(Decimal("1000500002.00"), Decimal("1000000002.00")), (Decimal("1000.50"), Decimal("1000.00")),
+            (Decimal("999.50"), Decimal("1000.00")), (Decimal("999.99"), Decimal("1000.00")),
+            (Decimal("5.00"), Decimal("0.00")), (None, Decimal("1.00")), (Decimal("1.00"), None)]
+    rows += [(cents(10**k), cents(10**rng.randint(1, 12))) for k in range(1, 13) for _ in range(20)]
+
+    def pct(part, whole):
+        """Half up on whole numbers of cents."""
+        a, b = int(abs(part) * 100), int(abs(whole) * 100)
+        tenths = (2000 * a + b) // (2 * b)
+        return (-tenths if (part < 0) != (whole < 0) else tenths) / 10
+
+    df = spark.createDataFrame(rows, "a decimal(24,2), b decimal(24,2)")
+    got = df.select(rounded_pct(F.col("a"), F.col("b")), growth_pct(F.col("a"), F.col("b"))).collect()
+    known = [a is not None and b is not None for a, b in rows]
+    assert [r[0] for r in got] == [pct(a, b) if k and b else None for k, (a, b) in zip(known, rows)]
+    assert [r[1] for r in got] == [pct(a - b, b) if k and b > 0 else None for k, (a, b) in zip(known, rows)]
+    assert [r[1] for r in got[:4]] == [0.0, 0.1, -0.1, 0.0]
