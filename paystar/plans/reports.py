@@ -95,7 +95,8 @@ def monthly_totals(star: DataFrame, calendar: DataFrame, years: tuple[int, int]
     lo, hi = years
     cal = calendar.filter(F.col("year").between(lo, hi)).select(
         "full_date", "year", "month", "month_name", "month_short", "quarter_name")
-    rows = star.join(F.broadcast(cal), "full_date")
+    # payment_year is the year of the date; filtering on it prunes the stored fact's partitions.
+    rows = star.filter(F.col("payment_year").between(lo, hi)).join(F.broadcast(cal), "full_date")
     return (rows.groupBy("year", "month", "month_name", "month_short", "quarter_name",
                          F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("month_start"),
                          "company_name", "is_focal")

@@ -72,3 +72,6 @@ def test_year_filter_prunes_stored_fact_partitions(spark, data_root, scratch_dir
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(payment_year" in plan and "(payment_year" in plan
     assert "= 2023)" in plan
+    monthly = reports.monthly_totals(stored_star_rows(tables), tables.dim_date, (2021, 2022))
+    plan = monthly._jdf.queryExecution().executedPlan().toString()
+    assert "(payment_year" in plan and ">= 2021)" in plan and "<= 2022)" in plan.split("PartitionFilters: [isnotnull(payment_year")[1]
