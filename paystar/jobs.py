@@ -386,18 +386,23 @@ def surgeon_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.surgeon_ranks(reports.surgeon_summary(rows, CFG.report_year))
 
 
+def _leaderboard(rows: DataFrame) -> DataFrame:
+    """Ranks are per company, so only the focal company's payments are summarised."""
+    focal = rows.filter(rows["company_name"] == CFG.focal_company)
+    ranks = reports.surgeon_ranks(reports.surgeon_summary(focal, CFG.report_year))
+    return reports.surgeon_leaderboard(ranks, CFG.focal_company, CFG.leaderboard_size)
+
+
 def surgeon_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal company's top 25 surgeons by 2023 payments, ties kept."""
     _, _, rows = _star(spark, data_dir)
-    ranks = reports.surgeon_ranks(reports.surgeon_summary(rows, CFG.report_year))
-    return reports.surgeon_leaderboard(ranks, CFG.focal_company, CFG.leaderboard_size)
+    return _leaderboard(rows)
 
 
 def surgeon_leaderboard_full_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard computed on the fact without repeated payments."""
     _, _, rows = _star(spark, data_dir, star.FULL)
-    ranks = reports.surgeon_ranks(reports.surgeon_summary(rows, CFG.report_year))
-    return reports.surgeon_leaderboard(ranks, CFG.focal_company, CFG.leaderboard_size)
+    return _leaderboard(rows)
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
