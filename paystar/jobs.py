@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paystar import config as C
 from paystar.config import DEFAULT_CONFIG, PipelineConfig
 from paystar.operators import clean
-from paystar.plans import ingest, measures, pages, quality, reports, star
+from paystar.plans import ingest, measures, pages, publications, quality, reports, star
 from paystar.plans.refresh import run_refresh
 from paystar.sources import exports, sinks
 
@@ -233,6 +233,22 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.staging
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ingest from a folder of export CSV files (``...py<year>.csv``); returns the load log per file."""
+    return ingest.ingest_csv_folder(spark, folder, output_root(spark, "ingest_csv_folder"), CFG, STAGING_TABLE)
+
+
+def merge_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All program years with each payment in its latest published version (stored)."""
+    return publications.store_publications(_all_year_frames(spark, data_dir), output_root(spark, "merge_publications"), CFG)
+
+
+def surgeon_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per surgeon over all program years, linked by profile id."""
+    versions = publications.latest_versions(publications.payment_versions(_all_year_frames(spark, data_dir), CFG))
+    return publications.surgeon_master(publications.merged_payments(versions), CFG.focal_company)
+
+
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staging rows as CSV and return them as read back, all as text."""
     staged = _staged(spark, data_dir).select(*C.STAGING_COLUMNS)
@@ -423,6 +439,19 @@ def monthly_trend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_trend(reports.monthly_totals(rows, dims.date, CFG.trend_years), "calendar")
 
 
+def competitor_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payment gap between the focal company and each competitor."""
+    _, dims, rows = _star(spark, data_dir)
+    monthly = reports.monthly_totals(rows, dims.date, CFG.trend_years)
+    return reports.competitor_gap(monthly, CFG.company_labels(), CFG.focal_company)
+
+
+def surgeon_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surgeon accounts the focal company won, kept or lost each year, with the strongest rival."""
+    _, _, rows = _star(spark, data_dir, star.FULL)
+    return reports.account_changes(rows, CFG.focal_company, CFG.trend_years)
+
+
 # ---------------------------------------------------------------- measures
 
 def territory_scorecard_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -225,6 +225,31 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
     return run
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, target_root: str, cfg: PipelineConfig = DEFAULT_CONFIG,
+                      table: str | None = None) -> DataFrame:
+    """The whole ingest from a folder of yearly export CSV files; returns a load log with one row per file.
+
+    The log counts a file's records, those with too many fields (dropped) or too
+    few (padded), the rows that the filters keep, the rows staged and their sum.
+    Fails if a year of ``cfg`` has no file."""
+    exported = exports.split_export_files(exports.read_export_lines(spark, folder), cfg.years)
+    frames = exported.frames()
+    run_ingest([f.drop("file_name", "first_line") for f in frames], target_root, cfg, table)
+    kept = [clean.filter_orthopedic(f, cfg) for f in frames]
+    staged = union_all([f.select("file_name", *[c.alias(n) for n, c in clean.clean_columns(f, cfg).items()])
+                        for f in kept])
+    valid = clean.valid_payment_predicate(cfg)
+    rows = staged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_kept"), F.count_if(valid).alias("rows_staged"),
+        F.sum(F.when(valid, F.col("payment_usd"))).alias("staged_usd"))
+    log_path = sinks.output_path(target_root, "reports", "load_log")
+    sinks.replace_table(exported.file_counts().join(rows, "file_name", "left").select(
+        "file_name", "records", "records_dropped", "records_padded",
+        F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"), F.coalesce("rows_staged", F.lit(0)).alias("rows_staged"),
+        F.coalesce("staged_usd", F.lit(0)).cast("decimal(24,2)").alias("staged_usd")), log_path)
+    return spark.read.parquet(log_path)
+
+
 def read_report(spark, root: str, name: str, label: str) -> DataFrame:
     """A stored label distribution, with its counts typed back."""
     df = sinks.read_csv_text(spark, sinks.output_path(root, "reports", name), [label, "rows"])

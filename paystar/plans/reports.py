@@ -10,6 +10,8 @@ row per company and calendar month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -152,3 +154,61 @@ def monthly_trend(monthly: DataFrame, frame: str = "rows") -> DataFrame:
     months, at most one row per calendar month."""
     out = period_growth(rolling_average(monthly, 12, frame), frame=frame)
     return out.select(*TREND_COLUMNS).orderBy("company_name", "month_start")
+
+
+def competitor_gap(monthly: DataFrame, companies: Sequence[str], focal: str) -> DataFrame:
+    """The focal company's monthly total minus each competitor's, and its trend against a year earlier.
+
+    ``companies`` names all companies.  A competitor without any month has no
+    row.  The trend compares sizes, whoever leads."""
+    rivals = F.array(*[F.lit(c) for c in companies if c != focal])
+    is_focal = F.col("company_name") == focal
+    by_company = Window.partitionBy("company_name")
+    year_before = by_company.orderBy(F.year("month_start") * 12 + F.month("month_start")).rangeBetween(-12, -12)
+    zero = F.lit(0).cast("decimal(24,2)")
+    total = lambda own: F.coalesce(F.sum(F.when(own, F.col("monthly_total"))), zero).cast("decimal(24,2)")
+    gaps = (monthly.select("month_start", "monthly_total", is_focal.alias("_focal"),
+                           F.explode(F.when(is_focal, rivals).otherwise(F.array("company_name"))).alias("company_name"))
+            .groupBy("company_name", "month_start")
+            .agg(total(F.col("_focal")).alias("focal_total"), total(~F.col("_focal")).alias("competitor_total"),
+                 F.count_if(~F.col("_focal")).alias("_months"))
+            .withColumn("_months", F.sum("_months").over(by_company)).filter("_months > 0")
+            .withColumn("gap_usd", (F.col("focal_total") - F.col("competitor_total")).cast("decimal(25,2)"))
+            .withColumn("prior_year_gap_usd", F.max("gap_usd").over(year_before)))
+    change = F.abs("gap_usd") - F.abs("prior_year_gap_usd")
+    return gaps.select("company_name", "month_start", "focal_total", "competitor_total", "gap_usd", "prior_year_gap_usd",
+                       F.when(change > 0, "widening").when(change < 0, "narrowing").when(change == 0, "unchanged")
+                       .alias("gap_trend"))
+
+
+def account_changes(star: DataFrame, focal: str, years: tuple[int, int] = (2021, 2023)) -> DataFrame:
+    """Accounts the focal company won, kept or lost in each of ``years``, with its share and the top rival.
+
+    An account is a surgeon name and state.  ``star`` must hold each payment
+    once.  Payments are first summed per account, year and company; the steps
+    after that see a few rows per account."""
+    lo, hi = years
+    account = ["_name", "state"]
+    sums = (star.groupBy(match_key(F.col("surgeon_name")).alias("_name"), match_key(F.col("state")).alias("state"),
+                         "payment_year", "company_name")
+            .agg(F.sum("payment_usd").cast("decimal(24,2)").alias("usd"), F.min("surgeon_name").alias("surgeon_name"))
+            .withColumn("surgeon_name", F.min("surgeon_name").over(Window.partitionBy(*account)))
+            .filter(F.col("payment_year").between(lo - 1, hi)))
+    own = F.col("company_name") == focal
+    # Each sum counts in its own year, and the focal company's also in the next.
+    placed = sums.withColumn("_later", F.explode(F.when(own, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    now = F.col("_later") == 0
+    rival = F.min(F.when(now & ~own, F.struct((-F.col("usd")).alias("minus_usd"), "company_name")))
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("usd"))), F.lit(0)).cast("decimal(24,2)")
+    out = (placed.groupBy(*account, "surgeon_name", (F.col("payment_year") + F.col("_later")).cast("int").alias("payment_year"))
+           .agg(total(now & own).alias("focal_usd"), total(~now).alias("prior_focal_usd"),
+                total(now).alias("_all"), rival.alias("_rival"))
+           .filter(F.col("payment_year").between(lo, hi) & (F.col("focal_usd") + F.col("prior_focal_usd") > 0)))
+    return out.select(
+        "surgeon_name", "state", "payment_year",
+        F.when(F.col("prior_focal_usd") == 0, "New").when(F.col("focal_usd") == 0, "Lapsed").otherwise("Retained")
+        .alias("status"),
+        "focal_usd", "prior_focal_usd",
+        F.try_divide(F.col("focal_usd").cast("double") * 100, F.col("_all").cast("double")).alias("share_pct"),
+        F.col("_rival.company_name").alias("top_rival"),
+        (-F.col("_rival.minus_usd")).cast("decimal(24,2)").alias("top_rival_usd"))

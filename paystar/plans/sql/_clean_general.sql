@@ -48,6 +48,7 @@ gp_staging AS (
            CAST(year(pay_date) AS INTEGER) AS payment_year, CAST(month(pay_date) AS INTEGER) AS payment_month,
            CAST(quarter(pay_date) AS INTEGER) AS payment_quarter, usd AS payment_usd, type_label AS payment_type,
            '' AS device_name, Record_ID AS record_id, Program_Year AS program_year,
+           Payment_Publication_Date AS publication_text, Covered_Recipient_Profile_ID AS profile_text,
            is_maker AND is_specialty AS is_kept,
            coalesce(usd > 0 AND pay_date IS NOT NULL AND length(state_clean) = 2
                     AND year(pay_date) BETWEEN 2018 AND 2024, false) AS is_valid

@@ -16,7 +16,9 @@ names; :func:`union_source_years` aligns them by name afterwards.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,22 +205,51 @@ def parse_export_lines(lines: DataFrame, years: Iterable[int] = (2021, 2022, 202
     return out
 
 
-def parse_export_layouts(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2023),
-                         block_lines: int = 65536) -> list[DataFrame]:
-    """Parse raw lines of export files into records of nullable text.
+@dataclass(frozen=True)
+class ExportRecords:
+    """Records of export files as text: ``file_name, first_line, text, fields``.
+
+    ``layouts`` maps each header (a tuple of column names) to its files."""
+
+    records: DataFrame
+    layouts: dict[tuple[str, ...], list[str]]
+
+    def frames(self) -> list[DataFrame]:
+        """One frame per header layout: ``file_name, first_line`` and the header's columns, as nullable text.
+
+        Records with more fields than their header are dropped."""
+        parts = []
+        for cols, files in self.layouts.items():
+            schema = ", ".join(f"`{c}` string" for c in cols)
+            rec = self.records.filter(F.col("file_name").isin(files) & (F.col("fields") <= len(cols)))
+            parsed = rec.select("file_name", "first_line",
+                                F.from_csv("text", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("r"))
+            parts.append(parsed.select("file_name", "first_line",
+                                       *[F.nullif(F.col("r").getField(c), F.lit("")).alias(c) for c in cols]))
+        return parts
+
+    def file_counts(self) -> DataFrame:
+        """Per file: ``records``, and how many have more (``records_dropped``) or fewer fields than the header."""
+        spark = self.records.sparkSession
+        files = spark.createDataFrame([(f, len(cols)) for cols, names in self.layouts.items() for f in names],
+                                      "file_name string, width int")
+        counts = self.records.groupBy("file_name", "fields").count()
+        return (files.join(counts, "file_name", "left").groupBy("file_name").agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("records"),
+            F.coalesce(F.sum(F.when(F.col("fields") > F.col("width"), F.col("count"))), F.lit(0)).alias("records_dropped"),
+            F.coalesce(F.sum(F.when(F.col("fields") < F.col("width"), F.col("count"))), F.lit(0)).alias("records_padded")))
+
+
+def split_export_files(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2023),
+                       block_lines: int = 65536) -> ExportRecords:
+    """Split raw lines of export files into records and group the files by header.
 
     ``lines`` has ``file_name, line_number, line_bytes``; each file is its lines
     in order, Latin-1.  Files are picked by the ``py<year>.csv`` suffix of their
     name; a requested year with no file raises.  Line 1 of each file is its
-    header, and fields are taken by header name.  A record with more fields than
-    its header is dropped; a short one is padded with nulls; an empty field is
-    null.  Returns one frame per header layout, each with ``file_name,
-    first_line`` plus that header's columns.
-
-    The headers (one small row per file) are collected to build each layout's
-    schema, as a CSV reader does; the records themselves stay distributed and
-    are parsed by the JVM CSV parser (``from_csv``).
-    """
+    header.  The headers (one small row per file) are collected to build each
+    layout's schema, as a CSV reader does; the records stay distributed, and are
+    stored once, as every later step reads them again."""
     years = list(years)
     picked = _select_year_files(lines, years)
     headers = (picked.filter(F.col("line_number") == 1)
@@ -230,27 +261,43 @@ def parse_export_layouts(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2
         raise FileNotFoundError(f"no export file for program year(s) {missing}")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for r in headers:
-        cols = tuple(_split_header(r["h"]))
-        layouts.setdefault(cols, []).append(r["file_name"])
+        layouts.setdefault(tuple(_split_header(r["h"])), []).append(r["file_name"])
 
     # Blank physical lines hold no record.
     records = (assemble_records(picked.drop("_year"), block_lines)
-               .filter((F.col("first_line") > 1) & (F.col("text") != "")))
-    if len(layouts) > 1:
-        # Each layout reads the assembled records: store them once.
-        ensure_checkpoint_dir(lines.sparkSession)
-        records = records.checkpoint(eager=True)
-    parts = []
-    for cols, files in layouts.items():
-        schema = ", ".join(f"`{c}` string" for c in cols)
-        rec = records.filter(F.col("file_name").isin(files))
-        rec = rec.filter(_fields_outside_quotes(F.col("text")) <= len(cols))
-        parsed = rec.select("file_name", "first_line",
-                            F.from_csv("text", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("r"))
-        parsed = parsed.select("file_name", "first_line",
-                               *[F.nullif(F.col("r").getField(c), F.lit("")).alias(c) for c in cols])
-        parts.append(parsed)
-    return parts
+               .filter((F.col("first_line") > 1) & (F.col("text") != ""))
+               .withColumn("fields", _fields_outside_quotes(F.col("text"))))
+    ensure_checkpoint_dir(lines.sparkSession)
+    return ExportRecords(records.checkpoint(eager=True), layouts)
+
+
+def parse_export_layouts(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2023),
+                         block_lines: int = 65536) -> list[DataFrame]:
+    """Parse raw lines of export files into records of nullable text.
+
+    Fields are taken by header name.  A record with more fields than its header
+    is dropped; a short one is padded with nulls; an empty field is null.
+    Returns one frame per header layout, each with ``file_name, first_line``
+    plus that header's columns."""
+    return split_export_files(lines, years, block_lines).frames()
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all CSV files below ``folder``: ``file_name`` (the path below it), ``line_number``, ``line_bytes``.
+
+    Files are split over tasks.  A line's number is the offset where its split
+    starts plus its place in the split: 1 for the first line and rising along
+    the file, with gaps between splits."""
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+             .text(folder)
+             .select(F.col("value").cast("binary").alias("line_bytes"), path.alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_order")))
+    in_split = Window.partitionBy("_path", "_start").orderBy("_order")
+    return lines.select(
+        F.substring("_path", F.instr("_path", base) + F.lit(len(base)), F.length("_path")).alias("file_name"),
+        (F.col("_start") + F.row_number().over(in_split)).alias("line_number"), "line_bytes")
 
 
 def _split_header(line: str) -> list[str]:

@@ -165,3 +165,24 @@ def test_stray_and_long_quotes_parse_as_the_csv_module_does(spark):
     for block in (65536, 2, 1):
         got = exports.parse_export_lines(df, (2021,), block_lines=block).orderBy("id").collect()
         assert [[r.id, r.note or "", r.tag] for r in got] == fields
+
+
+def test_lines_of_a_file_read_in_splits_keep_their_order(spark, scratch_dir):
+    # A made-up export in a folder whose name needs escaping in a URL.
+    folder = os.path.join(scratch_dir, "ex ports+1")
+    os.makedirs(os.path.join(folder, "2021"))
+    text = [b"id,note", *(b'%d,"caf\xe9\n%d"' % (k, k) for k in range(2000)), b"9999,a,b", b"8888"]
+    with open(os.path.join(folder, "2021", "x_py2021.csv"), "wb") as fh:
+        fh.write(b"\n".join(text) + b"\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = exports.read_export_lines(spark, folder)
+        # Numbers have gaps between splits, so the file was read in several.
+        assert lines.selectExpr("max(line_number) > count(*)").first()[0]
+        found = exports.split_export_files(lines, (2021,))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [tuple(r) for r in found.file_counts().collect()] == [("2021/x_py2021.csv", 2002, 1, 1)]
+    rows = found.frames()[0].orderBy("first_line").collect()
+    assert [(r.id, r.note) for r in rows] == [(str(k), f"caf\xe9\n{k}") for k in range(2000)] + [("8888", None)]
