@@ -137,9 +137,18 @@ def _running_state(rows: DataFrame, group: Sequence[str], order: str) -> DataFra
             .withColumn("_last", F.last("_anchor", ignorenulls=True).over(earlier)))
 
 
-def _fields_outside_quotes(text: Column) -> Column:
-    unquoted = F.regexp_replace(text, _QUOTED_FIELD, "q")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+def _split_fields(record: Column) -> Column:
+    """The fields of a record as an array of text.
+
+    A quoted field's doubled quotes stand for one quote each, and text after its
+    closing quote belongs to it as it is.  A carriage return at the record's end
+    is part of the line break."""
+    line = F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", ""))
+    raw = F.regexp_extract_all(line, F.lit(r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'), F.lit(1))
+    quoted = r'^"((?:[^"]++|"")*+)"?+'
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.concat(F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"')),
+                                    F.regexp_replace(f, quoted, ""))).otherwise(f))
 
 
 def _select_year_files(lines: DataFrame, years: Iterable[int]) -> DataFrame:
@@ -207,7 +216,7 @@ def parse_export_lines(lines: DataFrame, years: Iterable[int] = (2021, 2022, 202
 
 @dataclass(frozen=True)
 class ExportRecords:
-    """Records of export files as text: ``file_name, first_line, text, fields``.
+    """Records of export files: ``file_name, first_line, fields``, an array of text.
 
     ``layouts`` maps each header (a tuple of column names) to its files."""
 
@@ -220,12 +229,9 @@ class ExportRecords:
         Records with more fields than their header are dropped."""
         parts = []
         for cols, files in self.layouts.items():
-            schema = ", ".join(f"`{c}` string" for c in cols)
-            rec = self.records.filter(F.col("file_name").isin(files) & (F.col("fields") <= len(cols)))
-            parsed = rec.select("file_name", "first_line",
-                                F.from_csv("text", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("r"))
-            parts.append(parsed.select("file_name", "first_line",
-                                       *[F.nullif(F.col("r").getField(c), F.lit("")).alias(c) for c in cols]))
+            rec = self.records.filter(F.col("file_name").isin(files) & (F.size("fields") <= len(cols)))
+            parts.append(rec.select("file_name", "first_line",
+                                    *[F.nullif(F.get("fields", F.lit(k)), F.lit("")).alias(c) for k, c in enumerate(cols)]))
         return parts
 
     def file_counts(self) -> DataFrame:
@@ -233,7 +239,7 @@ class ExportRecords:
         spark = self.records.sparkSession
         files = spark.createDataFrame([(f, len(cols)) for cols, names in self.layouts.items() for f in names],
                                       "file_name string, width int")
-        counts = self.records.groupBy("file_name", "fields").count()
+        counts = self.records.groupBy("file_name", F.size("fields").alias("fields")).count()
         return (files.join(counts, "file_name", "left").groupBy("file_name").agg(
             F.coalesce(F.sum("count"), F.lit(0)).alias("records"),
             F.coalesce(F.sum(F.when(F.col("fields") > F.col("width"), F.col("count"))), F.lit(0)).alias("records_dropped"),
@@ -266,7 +272,7 @@ def split_export_files(lines: DataFrame, years: Iterable[int] = (2021, 2022, 202
     # Blank physical lines hold no record.
     records = (assemble_records(picked.drop("_year"), block_lines)
                .filter((F.col("first_line") > 1) & (F.col("text") != ""))
-               .withColumn("fields", _fields_outside_quotes(F.col("text"))))
+               .select("file_name", "first_line", _split_fields(F.col("text")).alias("fields")))
     ensure_checkpoint_dir(lines.sparkSession)
     return ExportRecords(records.checkpoint(eager=True), layouts)
 

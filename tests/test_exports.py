@@ -186,3 +186,13 @@ def test_lines_of_a_file_read_in_splits_keep_their_order(spark, scratch_dir):
     assert [tuple(r) for r in found.file_counts().collect()] == [("2021/x_py2021.csv", 2002, 1, 1)]
     rows = found.frames()[0].orderBy("first_line").collect()
     assert [(r.id, r.note) for r in rows] == [(str(k), f"caf\xe9\n{k}") for k in range(2000)] + [("8888", None)]
+
+
+def test_text_after_a_closing_quote_is_kept(spark):
+    """Made-up careless quoting, read as Python's csv module reads it."""
+    raw = ['1,"abc"def,x', '2,"a""b"c,x', '3,"abc" ,x', '4, "abc",x', '5,"a,b"c"d,x', '6,"",x', '7,""z,x', '8,"a\\",x',
+           '9,"abc"d""e,x', '10,"a"b', '11,"a"b,"c"d', '12,"x\\"y",z', '13,"""a""",z', '14,"a"",b",z', '15,#, x ']
+    lines = [("x/py2021.csv", n, bytearray(line.encode("latin-1"))) for n, line in enumerate(["id,note,tag", *raw], 1)]
+    df = spark.createDataFrame(lines, "file_name string, line_number bigint, line_bytes binary")
+    got = [[r.id, r.note, r.tag] for r in exports.parse_export_lines(df, (2021,)).orderBy("first_line").collect()]
+    assert got == [[v or None for v in (row + [None])[:3]] for row in csv.reader(raw)]
