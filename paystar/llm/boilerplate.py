@@ -2,18 +2,47 @@
 
 For every site, the pages with a line are divided by all its pages.  Lines above
 a share of the pages are dropped: menus, notices and slogans are frequent on
-their own site only.  Exact copies of a page count once, or a much copied
-article would pass for boilerplate.  All steps are Spark expressions."""
+their own site only.  Copies of a page count once, or a much copied article
+would pass for boilerplate.  Exact copies are told by their text.  Edited ones
+are told by MinHash sketches of what a page has besides its frequent lines:
+that is alike in the versions of an article, but not in pages that only share
+a menu."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm.frames import broadcast_if_small, checkpointed
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.01
 MIN_PAGES = 5
+#: Texts with half of their three-word runs in common share one of the 8 pairs of minima in 9 of 10 cases.
+_FACTORS = np.random.default_rng(42).integers(0, 2 ** 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def sketch(text: str) -> np.ndarray:
+    """Eight numbers; texts with many three-word runs in common share at least one."""
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    hashes = np.zeros(max(3, len(words)), np.uint64)
+    hashes[:len(words)] = [xxhash.xxh64_intdigest(w) for w in words]
+    runs = (hashes[:-2] * _FACTORS[0] + hashes[1:-1]) * _FACTORS[1] + hashes[2:]
+    runs ^= runs >> np.uint64(32)
+    least = np.array([(runs * f).min() for f in _FACTORS])
+    return (least[::2] * _FACTORS[2] + least[1::2]).view(np.int64)
+
+
+def _sketches(text: Column) -> Column:
+    @F.pandas_udf("array<long>")
+    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([sketch(t) for t in texts], dtype=object)
+    return compute(text)
 
 
 def _line_hash(line: Column) -> Column:
@@ -22,21 +51,49 @@ def _line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO,
-                      min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, lines): per site, the hashes of lines on more than ``max_ratio`` and ``min_pages`` or more of its pages.
+def _line_hashes(text: Column) -> Column:
+    return F.array_compact(F.array_distinct(F.transform(F.split(text, "\n", -1), _line_hash)))
 
-    A site has at most lines-per-page / ``max_ratio`` of them."""
-    lines = F.array_compact(F.array_distinct(F.transform(F.split(text, "\n", -1), _line_hash)))
-    pages = docs.filter(F.col(host).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(host).alias("host"), F.xxhash64(text).alias("page"), lines.alias("lines")).distinct()
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+
+def _without(text: Column, lines: Column) -> Column:
+    """The lines of ``text`` whose hashes are not in ``lines``."""
+    return F.filter(F.split(text, "\n", -1), lambda x: ~F.coalesce(F.array_contains(lines, _line_hash(x)), F.lit(False)))
+
+
+def _frequent(pages: DataFrame, totals: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """(host, lines): the lines on enough of the ``pages`` (host, page, lines)."""
     counted = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(
         F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
     return (counted.join(totals, "host").filter(F.col("n") > max_ratio * F.col("pages"))
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 
+def _first_versions(pages: DataFrame) -> DataFrame:
+    """``pages`` without those that share a number of their sketch with a page of lower hash on the same site."""
+    keys = pages.select("host", "page", F.explode("sketch").alias("key"))
+    shared = checkpointed(keys.groupBy("host", "key").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+                          .filter("first != last").select("host", "key", "first"))
+    later = keys.join(broadcast_if_small(shared), ["host", "key"]).filter("page != first").select("host", "page")
+    return pages.join(broadcast_if_small(checkpointed(later.distinct())), ["host", "page"], "left_anti")
+
+
+def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO,
+                      min_pages: int = MIN_PAGES) -> DataFrame:
+    """(host, lines): per site, the hashes of lines on more than ``max_ratio`` and ``min_pages`` or more of its pages.
+
+    A site has at most lines-per-page / ``max_ratio`` of them."""
+    texts = docs.filter(F.col(host).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(host).alias("host"), F.col(text).alias("text"))
+    pages = texts.select("host", F.xxhash64("text").alias("page"), _line_hashes(F.col("text")).alias("lines")).distinct()
+    totals = checkpointed(pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
+    found = checkpointed(_frequent(pages, totals, max_ratio, min_pages)).withColumnRenamed("lines", "frequent")
+    carriers = (texts.join(broadcast_if_small(found, F.size("frequent")), "host")
+                .withColumn("lines", F.array_intersect(_line_hashes(F.col("text")), "frequent")).filter(F.size("lines") > 0)
+                .select("host", F.xxhash64("text").alias("page"), "lines",
+                        _sketches(F.array_join(_without(F.col("text"), F.col("frequent")), "\n")).alias("sketch")))
+    return _frequent(_first_versions(checkpointed(carriers.distinct())), totals, max_ratio, min_pages)
+
+
 def drop_boilerplate(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO,
                      min_pages: int = MIN_PAGES, dropped: str | None = None) -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of ``text``.
@@ -49,7 +106,7 @@ def drop_boilerplate(docs: DataFrame, text: str = "text", host: str = "source",
         F.col("host").alias("_host"), F.col("lines").alias("_lines"))
     joined = docs.join(broadcast_if_small(found, F.size("_lines")), docs[host] == F.col("_host"), "left")
     all_lines = F.split(F.col(text), "\n", -1)
-    kept = F.filter(all_lines, lambda x: ~F.coalesce(F.array_contains("_lines", _line_hash(x)), F.lit(False)))
+    kept = _without(F.col(text), F.col("_lines"))
     changed = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     columns = [changed.alias(text) if c == text else F.col(c) for c in docs.columns]
     if dropped:

@@ -79,7 +79,7 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that a tenth of its source's pages carry."""
+    """Every document without the lines that a hundredth of its source's pages carry."""
     return (drop_boilerplate(_table(spark, data_dir, "documents"), dropped="n_dropped")
             .select("doc_id", "source", "text", "n_dropped"))
 

@@ -78,6 +78,20 @@ def test_boilerplate(spark):
     assert drop_boilerplate(docs.limit(0)).collect() == []
 
 
+def test_rare_boilerplate_goes_and_edited_copies_stay(spark):
+    pick = random.Random(3)
+    prose = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
+    article, ending = prose(80), " ".join(prose(30))
+    rows = [(i, " ".join(prose(40)) + "\nAll rights reserved." * (i < 8), "a") for i in range(400)]
+    for i in range(400, 440):  # versions of one article, each with three words changed in its first line
+        words = list(article)
+        for k in pick.sample(range(80), 3):
+            words[k] = f"new{i}"
+        rows.append((i, " ".join(words) + "\n" + ending, "a"))
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: t.removesuffix("\nAll rights reserved.") for i, t, _ in rows}
+
+
 def test_viterbi_and_slopes_equal_brute_force():
     rng = np.random.default_rng(0)
     weights, moves = rng.normal(size=3), rng.normal(size=(2, 2))
