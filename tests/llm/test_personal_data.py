@@ -68,5 +68,13 @@ def test_checksums_and_context_add_spans(spark):
     assert spans(spark, texts, base_only=False) == ["iban:7:34", "", "ssn:11:22", ""]
 
 
+def test_account_numbers_end_at_their_length(spark):
+    number = "DE89 3704 0044 0532 0130 00"
+    after = [" BIC COBADEFFXXX", " Bitte zahlen", " 250 EUR", " A", ", danke", "", " GB82 WEST 1234 5698 7654 32", "7"]
+    found = ["iban:5:32"] * 6 + ["iban:5:32,iban:33:60", ""]
+    assert spans(spark, [f"IBAN {number}{a}" for a in after], base_only=False) == found
+    assert spans(spark, ["DE89370400440532013000 Bitte zahlen"], base_only=False) == ["iban:0:22"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
