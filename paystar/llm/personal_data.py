@@ -2,7 +2,7 @@ r"""Personal data: patterns propose spans, checksums confirm them, context adjus
 
 Kinds: email, ip, card (Luhn), phone, iban (mod 97) and ssn.  The first four
 stand by themselves.  An ssn looks like many other numbers, so it needs a
-telling word shortly before it.  All steps are Spark expressions; positions
+telling word shortly before or after it.  All steps are Spark expressions; positions
 come from the lengths of the pieces between matches.
 
 The patterns give the same matches as their plain forms, such as
@@ -92,23 +92,29 @@ def _confirmed(kind: str, value: Column) -> Column:
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """All confirmed spans of one kind, in page order."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    state = f"struct<at:int,spans:array<{_SPAN}>>"
+    following = F.regexp_extract_all(text, F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"), F.lit(1))
+    state = f"struct<at:int,before:string,spans:array<{_SPAN}>>"
 
     def walk(matches: Column) -> Column:
-        def step(pieces: Column) -> Column:
+        def step(parts: Column) -> Column:
+            pieces, after = parts["pieces"], parts["after"]
+
             def add(acc: Column, i: Column) -> Column:
                 start = acc["at"] + F.char_length(F.get(pieces, i))
                 end = start + F.char_length(F.get(matches, i))
-                near = F.lower(F.right(F.get(pieces, i), F.lit(CONTEXT_CHARS))).rlike(kind.context)
+                before = F.right(F.concat(acc["before"], F.get(pieces, i)), F.lit(CONTEXT_CHARS))
+                near = F.lower(F.concat_ws("\n", before, F.get(after, i))).rlike(kind.context)
                 score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
                 span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                                 F.lit(kind.name).alias("kind"), score.alias("score"))
                 keep = _confirmed(kind.name, F.get(matches, i)) & (score >= THRESHOLD)
                 spans = F.when(keep, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
-                return F.struct(end.alias("at"), spans.alias("spans")).cast(state)
-            start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")).cast(state)
+                passed = F.right(F.concat(before, F.get(matches, i)), F.lit(CONTEXT_CHARS))
+                return F.struct(end.alias("at"), passed.alias("before"), spans.alias("spans")).cast(state)
+            start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{_SPAN}>").alias("spans")).cast(state)
             return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, add)["spans"]
-        return F.when(F.size(matches) > 0, bind(F.split(text, kind.pattern, -1), step))
+        parts = F.struct(F.split(text, kind.pattern, -1).alias("pieces"), following.alias("after"))
+        return F.when(F.size(matches) > 0, bind(parts, step))
     return F.coalesce(bind(found, walk), F.array().cast(f"array<{_SPAN}>"))
 
 

@@ -76,5 +76,13 @@ def test_account_numbers_end_at_their_length(spark):
     assert spans(spark, ["DE89370400440532013000 Bitte zahlen"], base_only=False) == ["iban:0:22"]
 
 
+def test_context_reaches_over_other_matches_and_after_the_number(spark):
+    texts = ["SSN 078-05-1120 and 219-09-9999", "078-05-1120, 219-09-9999 (SSN)", "078-05-1120 is her ssn",
+             "ssn" + " " * 37 + "078-05-1120", "ssn" + " " * 38 + "078-05-1120", "078-05-1120" + "😀" * 37 + "ssn",
+             "078-05-1120" + " " * 38 + "ssn"]
+    assert spans(spark, texts, base_only=False) == [
+        "ssn:4:15,ssn:20:31", "ssn:0:11,ssn:13:24", "ssn:0:11", "ssn:40:51", "", "ssn:0:11", ""]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
