@@ -21,10 +21,24 @@ from pyspark.sql import functions as F
 
 from paystar.llm.labelled_pages import labelled_pages
 
+_ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+"
+_CLOSED_SVG = rf"<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+
+
+def _element(tag: str, depth: int = 3) -> str:
+    """Pattern of a whole element with its closing tag, and up to ``depth`` levels of the same element inside."""
+    inner = rf"[^<]++|<(?!/?{tag}[\s/>])" + (f"|{_CLOSED_SVG}" if tag == "svg" else "")
+    if depth:
+        inner += f"|{_element(tag, depth - 1)}"
+    return rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}|[^>]*)>(?:{inner})*+</{tag}\s*>"
+
+
+#: Unclosed scripts and other raw texts run to the end of the page.  Of other unclosed elements only the tag is skipped.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<raw>script|style|title|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|{_CLOSED_SVG}|{'|'.join(map(_element, ('svg', 'select', 'object', 'noscript', 'template')))}"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 

@@ -125,6 +125,16 @@ def test_page_reading():
     assert len(extract("<article>" + "<p>word word word.</p>" * 20_000, default_model()).split("\n")) == 20_000
 
 
+def test_unclosed_elements_hide_no_text():
+    read = lambda page: [b.text for b in leaf_blocks(page)]
+    assert read('<p>One <svg class="icon"/> two.</p><p>Three.</p><svg><title>x</title></svg>') == ["One two.", "Three."]
+    for tag in ("svg", "select", "object", "noscript", "template"):
+        whole = f"<{tag} a='>'>no<{tag}>no</{tag}>no</{tag}>"
+        assert read(f"<p>One <{tag} id=a> two.</p><p>Three.</p>{whole}<p>Four.") == ["One two.", "Three.", "Four."]
+        assert read(f"<{tag}>" * 20_000 + "<p>One.") == ["One."]
+    assert read("<p>One <svg>no<svg/>no</svg> two.") == ["One two."]
+
+
 def test_sample_pages(spark, data_root):
     got = queries.extract_main_text(spark, f"{data_root}/sf0.001").collect()
     assert got and all(r.text and r.n_chars == len(r.text) for r in got)
