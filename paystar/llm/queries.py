@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm.boilerplate import drop_boilerplate
+from paystar.llm.cutting_stock import pack_exactly
 from paystar.llm.decontamination import find_leaks
 from paystar.llm.main_text import main_text
 from paystar.llm.packing import pack
@@ -92,3 +93,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of at most 2048 tokens."""
     return pack(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def pack_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenized and packed into full sequences of 2048 tokens."""
+    return pack_exactly(_table(spark, data_dir, "documents"), tokenizer_file())
