@@ -7,7 +7,7 @@ import re
 from array import array
 from functools import lru_cache
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÄÈÉÊÍÑÓÖÚÜßàáâäçèéêëíîïñóôöùúûü"
 _PLAIN = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
