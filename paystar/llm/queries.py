@@ -18,6 +18,7 @@ from paystar.llm.main_text import main_text
 from paystar.llm.packing import pack
 from paystar.llm.personal_data import BASE, find_personal_data, span_list
 from paystar.llm.quality import judge
+from paystar.llm.search import search
 from paystar.llm.simhash import near_duplicates
 from paystar.llm.toxicity import Grammar, fit, toxicity
 
@@ -98,3 +99,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenized and packed into full sequences of 2048 tokens."""
     return pack_exactly(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
