@@ -2,11 +2,11 @@
 
 For every site, the pages with a line are divided by all its pages.  Lines above
 a share of the pages are dropped: menus, notices and slogans are frequent on
-their own site only.  Copies of a page count once, or a much copied article
-would pass for boilerplate.  Exact copies are told by their text.  Edited ones
-are told by MinHash sketches of what a page has besides its frequent lines:
-that is alike in the versions of an article, but not in pages that only share
-a menu."""
+their own site only.  Copies of a page count once, on both sides of the ratio,
+or a much copied article would pass for boilerplate.  Exact copies are told by
+their text.  Edited ones agree in nearly all words besides their frequent lines,
+as MinHash sketches show.  Pages made from one template do not: they share a
+pattern, but differ in what they are about."""
 
 from __future__ import annotations
 
@@ -21,24 +21,26 @@ from pyspark.sql import functions as F
 from paystar.llm.frames import broadcast_if_small, checkpointed
 
 MAX_RATIO = 0.01
+#: A ratio of a few pages says little: a line shared by four of them may be a quotation.
 MIN_PAGES = 5
-#: Texts with half of their three-word runs in common share one of the 8 pairs of minima in 9 of 10 cases.
-_FACTORS = np.random.default_rng(42).integers(0, 2 ** 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Copies have this share of their distinct words in common; pages with fewer words are told apart by their text alone.
+COPY, COPY_WORDS = 0.7, 20
+#: Of the minima, 10 groups of 3: pages with 0.7 of their words in common share a whole group in 98 of 100 cases.
+_MINIMA, _GROUP = 30, 3
+_FACTORS = np.random.default_rng(42).integers(0, 2 ** 63, _MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def sketch(text: str) -> np.ndarray:
-    """Eight numbers; texts with many three-word runs in common share at least one."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.zeros(max(3, len(words)), np.uint64)
-    hashes[:len(words)] = [xxhash.xxh64_intdigest(w) for w in words]
-    runs = (hashes[:-2] * _FACTORS[0] + hashes[1:-1]) * _FACTORS[1] + hashes[2:]
-    runs ^= runs >> np.uint64(32)
-    least = np.array([(runs * f).min() for f in _FACTORS])
-    return (least[::2] * _FACTORS[2] + least[1::2]).view(np.int64)
+def sketch(text: str) -> np.ndarray | None:
+    """Minima of the words' hashes: texts agree in about as many of them as of their words.  None for short texts."""
+    words = set(text.encode("utf-8", "surrogatepass").lower().split())
+    if len(words) < COPY_WORDS:
+        return None
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.array([(hashes * f >> np.uint64(32)).min() for f in _FACTORS]).astype(np.uint32).view(np.int32)
 
 
 def _sketches(text: Column) -> Column:
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([sketch(t) for t in texts], dtype=object)
@@ -69,12 +71,19 @@ def _frequent(pages: DataFrame, totals: DataFrame, max_ratio: float, min_pages:
 
 
 def _first_versions(pages: DataFrame) -> DataFrame:
-    """``pages`` without those that share a number of their sketch with a page of lower hash on the same site."""
-    keys = pages.select("host", "page", F.explode("sketch").alias("key"))
+    """``pages`` without those that are copies of a page of lower hash on the same site."""
+    groups = F.transform(F.sequence(F.lit(0), F.lit(_MINIMA // _GROUP - 1)),
+                         lambda k: F.xxhash64(k, F.slice("sketch", k * _GROUP + 1, _GROUP)))
+    keys = pages.filter("sketch is not null").select("host", "page", F.explode(groups).alias("key"))
     shared = checkpointed(keys.groupBy("host", "key").agg(F.min("page").alias("first"), F.max("page").alias("last"))
                           .filter("first != last").select("host", "key", "first"))
-    later = keys.join(broadcast_if_small(shared), ["host", "key"]).filter("page != first").select("host", "page")
-    return pages.join(broadcast_if_small(checkpointed(later.distinct())), ["host", "page"], "left_anti")
+    pairs = (keys.join(broadcast_if_small(shared), ["host", "key"]).filter("page != first")
+             .select("host", "page", "first").distinct())
+    of_first = pages.select("host", F.col("page").alias("first"), F.col("sketch").alias("first_sketch"))
+    equal = F.size(F.filter(F.zip_with("sketch", "first_sketch", lambda x, y: x == y), lambda same: same))
+    copies = (pairs.join(pages.select("host", "page", "sketch"), ["host", "page"]).join(of_first, ["host", "first"])
+              .filter(equal >= COPY * _MINIMA).select("host", "page").distinct())
+    return pages.join(broadcast_if_small(checkpointed(copies)), ["host", "page"], "left_anti")
 
 
 def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO,
@@ -87,11 +96,13 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source",
     pages = texts.select("host", F.xxhash64("text").alias("page"), _line_hashes(F.col("text")).alias("lines")).distinct()
     totals = checkpointed(pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
     found = checkpointed(_frequent(pages, totals, max_ratio, min_pages)).withColumnRenamed("lines", "frequent")
-    carriers = (texts.join(broadcast_if_small(found, F.size("frequent")), "host")
-                .withColumn("lines", F.array_intersect(_line_hashes(F.col("text")), "frequent")).filter(F.size("lines") > 0)
-                .select("host", F.xxhash64("text").alias("page"), "lines",
-                        _sketches(F.array_join(_without(F.col("text"), F.col("frequent")), "\n")).alias("sketch")))
-    return _frequent(_first_versions(checkpointed(carriers.distinct())), totals, max_ratio, min_pages)
+    none = F.array().cast("array<long>")
+    marked = (texts.join(broadcast_if_small(found, F.size("frequent")), "host", "left")
+              .withColumn("frequent", F.coalesce("frequent", none))
+              .select("host", F.xxhash64("text").alias("page"), F.array_intersect(_line_hashes(F.col("text")), "frequent").alias("lines"),
+                      _sketches(F.array_join(_without(F.col("text"), F.col("frequent")), "\n")).alias("sketch")))
+    single = checkpointed(_first_versions(checkpointed(marked.distinct())).select("host", "page", "lines"))
+    return _frequent(single, single.groupBy("host").agg(F.count(F.lit(1)).alias("pages")), max_ratio, min_pages)
 
 
 def drop_boilerplate(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO,

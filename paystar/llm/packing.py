@@ -12,7 +12,6 @@ numbers the pieces by length, and every piece looks up its place in the plan."""
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -22,77 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm.frames import checkpointed
+from paystar.llm.tokens import word_encoder
 from paystar.operators.keys import assign_keys
 
 SEQUENCE_TOKENS = 2048
 WEIGHTS = (1.0, 0.05, 0.05)
-_CACHED_WORDS = 500_000
-_MARKS = frozenset(".,")
-
-
-class WordTokenizer:
-    """Token ids of texts, as bytes, for tokenizers that never join text across a blank.
-
-    Texts repeat their words, so encoded words are remembered: those used since
-    the store was last full, and those of the time before.  New words of letters
-    only are encoded together and told apart by their closing tokens."""
-
-    def __init__(self, definition: str):
-        self.definition, self.recent, self.older, self.tokenizer = definition, {}, {}, None
-
-    def __reduce__(self):
-        return WordTokenizer, (self.definition,)
-
-    def _load(self) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(self.definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _learn(self, words: set[str]) -> None:
-        if self.tokenizer is None:
-            self._load()
-        known, older = self.recent, self.older
-        marked = {w: w[:-1] for w in words if w[-1:] in _MARKS and w[:-1].isalpha()}
-        unseen = []
-        for word in (words - marked.keys()) | {*marked.values(), *(w[-1] for w in marked)}:
-            if word not in known:
-                if (ids := older.get(word)) is None:
-                    unseen.append(word)
-                else:
-                    known[word] = ids
-        letters = [w for w in unseen if w.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
-        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-        if len(ends) == len(letters):
-            flat = ids.tobytes()
-            known.update(zip(letters, (flat[i:j] for i, j in zip([0, *ends], ends))))
-            unseen = [w for w in unseen if not w.isalpha()]
-        for word, code in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-        for word, stem in marked.items():
-            known[word] = known[stem] + known[word[-1]]
-
-    def encode(self, text: str | None) -> bytes:
-        parts = (text or "").replace("\n", " ").split(" ")
-        if len(self.recent) > _CACHED_WORDS:
-            self.recent, self.older = {}, self.recent
-        known = self.recent
-        if new := {p for p in parts if p not in known}:
-            self._learn(new)
-        return b"".join(map(known.__getitem__, parts))
 
 
 def token_pieces(text: Column, tokenizer_file: str, capacity: int, end_id: int = 0) -> Column:
     """Array of (piece, start, length, ids_crc32) of a text's ids and a closing ``end_id``."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = WordTokenizer(file.read())
+        definition = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = word_encoder(definition)
         for texts in batches:
             out = []
             for text in texts:

@@ -92,6 +92,33 @@ def test_rare_boilerplate_goes_and_edited_copies_stay(spark):
     assert got == {i: t.removesuffix("\nAll rights reserved.") for i, t, _ in rows}
 
 
+def test_pages_of_one_template_lose_their_footer(spark):
+    # Made-up product pages: one sentence pattern, and a footer on all of them or on most.
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abcdefgh", k=6))
+    footer = "\nFree returns within thirty days. All prices include tax."
+    pages = [(i, f"The {word()} {word()} is made of {word()} and costs {i} crowns. It comes in {word()}, {word()} and {word()}, "
+                 f"weighs {pick.randint(1, 900)} grams and fits every {word()}. Order it with the {word()} {word()}." + footer, "shop")
+             for i in range(500)]
+    prose = lambda n: " ".join(f"w{pick.randrange(5000)}" for _ in range(n))
+    pages += [(1000 + i, prose(40) + footer * (i < 612), "news") for i in range(700)]
+    article = prose(60)
+    pages += [(2000 + i, f"{article} {i}" + footer * (i < 400), "news") for i in range(700)]
+    got = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t.removesuffix(footer) for i, t, _ in pages}
+
+
+def test_boilerplate_equals_counting_all_pages(spark):
+    pick = random.Random(9)
+    lines = [f"line {k}" for k in range(40)]
+    rows = [(i, "\n".join(pick.choices(lines, weights=range(1, 41), k=pick.randint(0, 4))), pick.choice("aab")) for i in range(300)]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_ratio=0.1).collect()
+    pages = {host: {t for _, t, h in rows if h == host} for host in "ab"}
+    often = {(h, x) for h in pages for x in lines
+             if (n := sum(x in t.split("\n") for t in pages[h])) >= 5 and n > 0.1 * len(pages[h])}
+    assert {r.doc_id: r.text for r in got} == {i: "\n".join(x for x in t.split("\n") if (h, x) not in often) for i, t, h in rows}
+
+
 def test_viterbi_and_slopes_equal_brute_force():
     rng = np.random.default_rng(0)
     weights, moves = rng.normal(size=3), rng.normal(size=(2, 2))

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from paystar.llm import queries
-from paystar.llm.packing import WordTokenizer, best_fit_plan, pack
+from paystar.llm.packing import best_fit_plan, pack
 
 
 @pytest.fixture(scope="module")
@@ -17,16 +17,6 @@ def tokenizer():
     return Tokenizer.from_file(queries.tokenizer_file())
 
 
-def test_words_encode_as_whole_texts_do(tokenizer):
-    with open(queries.tokenizer_file(), encoding="utf-8") as file:
-        own = WordTokenizer(file.read())
-    pick = random.Random(4)
-    pieces = ["a", "É", " ", "\n", "'s", "é", "́", "\x1c", "\x85", " ", "<|endoftext|>", "12", "Σ", "!", ".", ",", "\t", "😀"]
-    for _ in range(5000):
-        text = "".join(pick.choices(pieces, k=pick.randint(0, 20)))
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("limits", [(100, 100, 10_000), (100, 3, 10_000), (100, 100, 3_000)])
 def test_plan_keeps_all_capacities(limits):
     capacity, max_docs, max_attention = limits
