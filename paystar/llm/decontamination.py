@@ -18,14 +18,17 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_RUN = 5
 MIN_COVERAGE = 0.8
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 
-_WORD = re.compile(r"\w+")
+#: Lao, Thai, Burmese, Khmer, Japanese and Chinese, which are written without blanks: each character is a word.
+_SOLID = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[{_SOLID}]|[^\W{_SOLID}]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,6 +36,12 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def word_ids(text: str | None) -> np.ndarray:
+    """The words of a text as 64-bit hashes."""
+    found = words(text)
+    return np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in found), np.uint64, len(found))
+
+
 def running_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hashes of all windows of ``length`` ids."""
     n = len(ids) - length + 1
@@ -77,32 +86,35 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_run: int = MIN_RUN) -> l
 
 
 class _Block:
-    """Some benchmark items, as numbered words and a table of their shared-run hashes."""
+    """Some benchmark items, and a sorted table of the runs they can be found by.
+
+    An item shorter than ``MIN_RUN`` words is found by all of them in a row."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.number: dict[str, int] = {}
-        self.keys, self.items, owners = [], [], defaultdict(set)
+        self.keys, self.items, runs = [], [], defaultdict(list)
         for key, text in items:
-            ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words(text)], np.uint64)
-            for h in running_hashes(ids, MIN_RUN).tolist():
-                owners[h].add(len(self.items))
-            self.keys.append(key)
-            self.items.append(ids)
-        self.owners = dict(owners)
-        self.seeds = np.array(sorted(owners), np.uint64)
+            ids = word_ids(text)
+            if len(ids):
+                found = np.unique(running_hashes(ids, min(MIN_RUN, len(ids))))
+                runs[min(MIN_RUN, len(ids))].append((found, np.full(len(found), len(self.items), np.int32)))
+                self.keys.append(key)
+                self.items.append(ids)
+        self.runs = {}
+        for length, found in runs.items():
+            hashes, owners = map(np.concatenate, zip(*found))
+            order = hashes.argsort(kind="stable")
+            self.runs[length] = hashes[order], owners[order]
 
     def coverages(self, text: str | None) -> list[tuple[object, float]]:
         """Items that share a run with the text, and how much of each it covers."""
-        number = self.number
-        ids = np.array([number.get(w, 0) for w in words(text)], np.uint64)
-        hashes = running_hashes(ids, MIN_RUN)
-        if not len(hashes) or not len(self.seeds):
-            return []
-        unknown = np.concatenate(([0], np.cumsum(ids == 0)))
-        hashes = hashes[unknown[MIN_RUN:] == unknown[:-MIN_RUN]]
-        shared = hashes[self.seeds[np.searchsorted(self.seeds, hashes).clip(max=len(self.seeds) - 1)] == hashes]
-        met = sorted({k for h in set(shared.tolist()) for k in self.owners[h]})
-        return [(self.keys[k], sum(n for _, _, n in greedy_tiles(self.items[k], ids)) / len(self.items[k])) for k in met]
+        ids, met = word_ids(text), set()
+        for length, (seeds, owners) in self.runs.items():
+            hashes = running_hashes(ids, length)
+            at = np.searchsorted(seeds, hashes)
+            for first in np.unique(at[seeds[at.clip(max=len(seeds) - 1)] == hashes]).tolist():
+                met.update(owners[first:np.searchsorted(seeds, seeds[first], side="right")].tolist())
+        sizes = {k: len(self.items[k]) for k in sorted(met)}
+        return [(self.keys[k], sum(t[2] for t in greedy_tiles(self.items[k], ids, min(MIN_RUN, n))) / n) for k, n in sizes.items()]
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[object, str]]]:
@@ -121,7 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Pairs (document, item, coverage) where the document covers at least ``min_coverage`` of the item.
 
-    Null texts count as empty.  Items of fewer than five words can't be found.
+    Null texts count as empty.  Items of fewer than five words are found where all
+    their words stand in a row.  Items without words can't be found.
     Repeated benchmark rows count once; each repeated document row gets its own
     pairs.  An empty table on either side gives an empty result.  Other columns
     are ignored."""

@@ -21,6 +21,7 @@ from paystar.llm.frames import bind
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+BLOCK = 256
 
 
 #: The countries that issue account numbers, by the number of characters after the two check digits.
@@ -94,6 +95,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     following = F.regexp_extract_all(text, F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"), F.lit(1))
     state = f"struct<at:int,before:string,spans:array<{_SPAN}>>"
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def walk(matches: Column) -> Column:
         def step(parts: Column) -> Column:
@@ -111,11 +113,22 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
                 spans = F.when(keep, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
                 passed = F.right(F.concat(before, F.get(matches, i)), F.lit(CONTEXT_CHARS))
                 return F.struct(end.alias("at"), passed.alias("before"), spans.alias("spans")).cast(state)
-            start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{_SPAN}>").alias("spans")).cast(state)
-            return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, add)["spans"]
+
+            def block(at: Column, k: Column) -> Column:
+                before = F.substr(text, F.greatest(at - CONTEXT_CHARS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARS)))
+                start = F.struct(at.alias("at"), before.alias("before"), none.alias("spans")).cast(state)
+                last = F.least((k + 1) * BLOCK, F.size(matches)) - 1
+                return F.aggregate(F.sequence(k * BLOCK, last), start, add)["spans"]
+            # A growing list is copied with every span, so spans are gathered in blocks, each from its own start.
+            lengths = F.zip_with(F.slice(pieces, 1, F.size(matches)), matches, lambda p, m: F.char_length(p) + F.char_length(m))
+            blocks = F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / BLOCK).cast("int"))
+            sums = bind(lengths, lambda n: F.transform(
+                blocks, lambda k: F.aggregate(F.slice(n, k * BLOCK + 1, BLOCK), F.lit(0), lambda a, x: a + x)))
+            starts = F.aggregate(sums, F.array(F.lit(0)), lambda a, n: F.array_append(a, F.element_at(a, -1) + n))
+            return F.flatten(F.transform(F.slice(starts, 1, F.size(blocks)), block))
         parts = F.struct(F.split(text, kind.pattern, -1).alias("pieces"), following.alias("after"))
         return F.when(F.size(matches) > 0, bind(parts, step))
-    return F.coalesce(bind(found, walk), F.array().cast(f"array<{_SPAN}>"))
+    return F.coalesce(bind(found, walk), none)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

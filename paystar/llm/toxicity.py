@@ -43,7 +43,8 @@ PRIORS = {"intercept": -4.0, "insult": 3.0, "aimed_insult": 5.0, "threat": 0.5,
           "negated": 0.5, "reported": 1.0}
 MATCHES = tuple(PRIORS)[1:]
 
-_CLAUSE_END = re.compile(r"[.!?;\n]+")
+#: A comma ends a clause only before a conjunction: it also stands inside lists and forms of address.
+_CLAUSE_END = re.compile(r"[.!?;\n]+|,\s*(?:and|but|or|so|yet|und|aber|oder|et|mais|ou|y|pero|o)\b")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 #: state -> symbol -> (next state, symbol put out); "*" stands for any other symbol.
@@ -119,7 +120,7 @@ def count_matches(text: str | None, stems: tuple[str, ...] = ()) -> list[int]:
     """How often each of ``MATCHES`` occurs in the clauses of a text."""
     machine, start, symbol, hit = _compiled(stems)
     counts = dict.fromkeys(MATCHES, 0)
-    text = (text or "").lower()
+    text = (text or "").lower().replace("\u2019", "'")
     if hit.search(text):
         for clause in _CLAUSE_END.split(text):
             if hit.search(clause):
@@ -159,8 +160,7 @@ def _new_stems(sample: DataFrame, least_rows: int = 3, least_share: float = 0.03
     found = (sample.filter((F.col("label") == 0) | silent).select("label", F.explode(stems).alias("stem"))
              .groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
              .filter((F.col("toxic") >= max(least_rows, least_share * missed))
-                     & (F.col("harmless") * 8 <= F.col("toxic")))
-             .orderBy(F.desc("toxic"), "stem").limit(int(10 / least_share)))
+                     & (F.col("harmless") * 8 <= F.col("toxic"))))
     stems = {r.stem for r in found.collect()}
     return tuple(sorted(s for s in stems if not any(s[:n] in stems for n in range(4, len(s)))))
 

@@ -1,13 +1,14 @@
 """Benchmark leaks, boilerplate lines, main text and URL filters on small made-up rows."""
 
 import itertools
+import pickle
 import random
 
 import numpy as np
 
 from paystar.llm import queries
 from paystar.llm.boilerplate import drop_boilerplate
-from paystar.llm.decontamination import find_leaks, greedy_tiles
+from paystar.llm.decontamination import BLOCK_CHARS, _Block, find_leaks, greedy_tiles
 from paystar.llm.labelled_pages import labelled_pages
 from paystar.llm.main_text import ChainModel, _gradient, default_model, extract, labelled_blocks, leaf_blocks
 from paystar.llm.urls import Rule, judge_urls
@@ -55,7 +56,7 @@ def test_leaks(spark):
     moved = " ".join(words[20:] + ["and", "so"] + words[:20])
     docs = [(1, f"intro {item} end", 0), (2, moved.upper(), 0), (3, " ".join(words[:20]), 0), (4, None, 0), (5, "", 0),
             (1, f"intro {item} end", 0), (6, "w0 " * 50_000, 0)]
-    items = [(7, item), (7, item), (8, "too short"), (9, None), (10, " ".join(reversed(words)))]
+    items = [(7, item), (7, item), (8, "..."), (9, None), (10, " ".join(reversed(words)))]
     docs = spark.createDataFrame(docs, "doc_id long, text string, coverage int")
     items = spark.createDataFrame(items, "item_id long, text string")
     for block in (1_000_000, 10):  # 10: every item is a block of its own
@@ -64,6 +65,21 @@ def test_leaks(spark):
     assert find_leaks(docs, items.limit(0)).collect() == find_leaks(docs.limit(0), items).collect() == []
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    docs = [(1, "so: how far is MARS?"), (2, "mars is far"), (3, "\u4ed6\u8bf4\u6c34\u5728\u54ea\u91cc\u6cb8\u817e\u5f97\u6700\u5feb\u5417"),
+            (4, "\u6c34\u5728\u8fd9\u91cc")]
+    items = [("a", "how far is Mars"), ("b", "\u6c34\u5728\u54ea\u91cc\u6cb8\u817e\u5f97\u6700\u5feb")]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                     spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 1.0), (3, "b", 1.0)]
+
+
+def test_a_full_block_stays_small():
+    pick = random.Random(4)
+    items = [(k, " ".join("%08x" % pick.getrandbits(32) for _ in range(1000))) for k in range(BLOCK_CHARS // 9000)]
+    assert len(pickle.dumps(_Block(items))) < 50_000_000
+
+
 def test_boilerplate(spark):
     rows = [(i, f"menu | home\n\nstory {i}", "a", "x") for i in range(20)]
     rows += [(100 + i, f"menu | home\nnews {i}", "b", "x") for i in range(2)]  # too few pages to tell

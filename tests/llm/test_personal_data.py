@@ -4,6 +4,7 @@ All addresses and numbers here are made up for the tests."""
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,14 @@ def test_context_reaches_over_other_matches_and_after_the_number(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_many_matches_take_linear_time(spark):
+    # Made-up addresses, as in a server log.
+    n = 100_000
+    line = "10.0.0.1 user@example.org ok\n"
+    docs = spark.createDataFrame([(1, line * n)], "doc_id long, text string")
+    began = time.monotonic()
+    spans = find_personal_data(docs).first().spans
+    assert time.monotonic() - began < 60
+    assert [(s.start, s.end) for s in spans] == [x for k in range(n) for x in ((k * len(line), k * len(line) + 8), (k * len(line) + 9, k * len(line) + 25))]

@@ -14,6 +14,8 @@ from paystar.llm.toxicity import MATCHES, Grammar, count_matches, fit, toxicity
     ("idiot you", {"insult": 1, "aimed_insult": 1}),
     ("you are not an idiot", {"negated": 1}),
     ("he said you idiot. you idiot", {"reported": 1, "aimed_insult": 1}),
+    ("She said he is nice, and you are an idiot", {"aimed_insult": 1}),
+    ("he isn\u2019t an idiot", {"negated": 1}), ("you, sir, idiot", {"aimed_insult": 1}),
     ("we will kill the process", {"threat": 1}),
     ("I will hurt you", {"threat": 1, "aimed_threat": 1}),
     ("idiotic clownfish", {}), ("", {}), (None, {})])
