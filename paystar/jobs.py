@@ -14,16 +14,20 @@ match mode unless their name says otherwise.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar import config as C
 from paystar.config import DEFAULT_CONFIG, PipelineConfig
 from paystar.operators import clean
-from paystar.plans import ingest, measures, pages, publications, quality, reports, star
+from paystar.plans import increments, ingest, measures, outlook, pages, people, publications, quality, reports, star
 from paystar.plans.refresh import run_refresh
 from paystar.sources import exports, sinks
 
+LOG = logging.getLogger(__name__)
 CFG: PipelineConfig = DEFAULT_CONFIG
 OUTPUT_ROOT_CONF = "spark.paystar.outputRoot"
 STAGING_TABLE = "raw.raw_payments"
@@ -225,6 +229,13 @@ def ingest_all_program_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.staging
 
 
+def damaged_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damaged records of all export files, with their place, fault and text (stored)."""
+    path = output_root(spark, "damaged_export_records")
+    sinks.replace_table(exports.damaged_records(_table(spark, data_dir, "payment_export_lines")), path)
+    return spark.read.parquet(path)
+
+
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest starting from raw export lines."""
     lines = _table(spark, data_dir, "payment_export_lines")
@@ -243,10 +254,51 @@ def merge_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     return publications.store_publications(_all_year_frames(spark, data_dir), output_root(spark, "merge_publications"), CFG)
 
 
+def _merged(spark, data_dir):
+    """All payments to surgeons with a profile id, each in its latest published version."""
+    versions = publications.latest_versions(publications.payment_versions(_all_year_frames(spark, data_dir), CFG))
+    return publications.merged_payments(versions).filter("profile_id != ''")
+
+
 def surgeon_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per surgeon over all program years, linked by profile id."""
-    versions = publications.latest_versions(publications.payment_versions(_all_year_frames(spark, data_dir), CFG))
-    return publications.surgeon_master(publications.merged_payments(versions), CFG.focal_company)
+    return publications.surgeon_master(_merged(spark, data_dir), CFG.focal_company)
+
+
+def surgeon_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each surgeon's specialty and place with the period in which they held (stored)."""
+    path = output_root(spark, "surgeon_history")
+    sinks.replace_table(people.surgeon_history(_merged(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def link_surgeons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surgeon rows linked into people without their profile ids.
+
+    The ids then measure the links: precision and recall are stored beside them and logged."""
+    payments = _merged(spark, data_dir).filter("surgeon_name != ''").select(*people.SURGEON_DETAILS, "profile_id")
+    root = output_root(spark, "link_surgeons")
+    rows = sinks.output_path(root, "surgeon_rows")
+    sinks.replace_table(payments.groupBy(*people.SURGEON_DETAILS, "profile_id").agg(F.count(F.lit(1)).alias("payments")), rows)
+    stored, path = spark.read.parquet(rows), sinks.output_path(root, "links")
+    sinks.replace_table(people.link_surgeons(stored), path)
+    links = spark.read.parquet(path)
+    sinks.replace_table(people.linkage_quality(stored, links), sinks.output_path(root, "quality"))
+    quality_row = spark.read.parquet(sinks.output_path(root, "quality")).first()
+    LOG.info("surgeon links: precision %.4f, recall %.4f over %d payments", *quality_row)
+    return links
+
+
+def unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments far above what the same company usually pays for the same purpose."""
+    return outlook.unusual_payments(_staged(spark, data_dir))
+
+
+def quota_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal company's monthly payments per sales district in 2023, forecast from the two years before."""
+    staged = _staged(spark, data_dir)
+    dims = star.build_dimensions(staged, CFG)
+    return outlook.quota_forecast(star.star_rows(staged, dims, star.FULL, surgeon_attributes=False), dims.company, dims.geography)
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,6 +384,14 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "load_star_schema").fact_payments
 
 
+def update_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A star loaded year by year: each payment year is added to the stored tables.
+
+    Every run loads a star of its own, in a new folder."""
+    root = sinks.output_path(output_root(spark, "update_star_schema"), uuid.uuid4().hex)
+    return increments.add_years(_staged(spark, data_dir), root, CFG)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, reference, not-null and length rules over the stored star."""
     return quality.check_constraints(_load(spark, data_dir, "check_constraints"))

@@ -1,13 +1,12 @@
 """Reading yearly payment exports.
 
-Three inputs are supported:
+Two inputs are supported:
 
 * export rows already stored as tables of text columns (one table per header
   layout), read with :func:`read_table`;
-* export CSV files on shared storage, read with :func:`read_payment_csv`;
-* raw physical lines of export files stored as a table
-  (``file_name, line_number, line_bytes``), parsed with
-  :func:`parse_export_lines`.
+* raw physical lines of export files (``file_name, line_number, line_bytes``), stored
+  as a table or read from CSV files with :func:`read_export_lines`, and parsed with
+  :func:`parse_export_lines`.  :func:`damaged_records` lists those that can't be trusted.
 
 Header layouts drift between program years, so every file keeps its own column
 names; :func:`union_source_years` aligns them by name afterwards.
@@ -22,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from paystar import config as C
@@ -39,72 +37,6 @@ def select_program_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
     return df.filter(F.col(C.PROGRAM_YEAR).isin([str(y) for y in years]))
 
 
-# --------------------------------------------------------------- CSV files
-
-def _spare_schema(header: Sequence[str]) -> T.StructType:
-    fields = [T.StructField(h, T.StringType(), True) for h in header]
-    fields.append(T.StructField("_extra_field", T.StringType(), True))
-    return T.StructType(fields)
-
-
-def read_payment_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """One export CSV file (or folder of files sharing one header) as text columns.
-
-    Latin-1, header row, doubled quotes inside quoted fields, quoted line breaks
-    (``multiline``).  Every column is nullable text; rows with more fields than
-    the header are dropped and short rows are padded with nulls.  The header is
-    read once from the file (a one-line job), then the file is parsed with that
-    schema plus one spare column that catches overlong rows.
-    """
-    header_row = (spark.read.option("encoding", "ISO-8859-1").option("header", False)
-                  .option("escape", '"').csv(path).limit(1).collect())
-    if not header_row:
-        raise FileNotFoundError(f"no export rows at {path}")
-    header = [str(v) for v in header_row[0]]
-    df = (spark.read.schema(_spare_schema(header))
-          .option("header", True)
-          .option("encoding", "ISO-8859-1")
-          .option("escape", '"')
-          .option("multiLine", multiline)
-          .option("mode", "PERMISSIVE")
-          .option("enforceSchema", True)
-          .csv(path))
-    return df.filter(F.col("_extra_field").isNull()).drop("_extra_field")
-
-
-# File names of a program year's general-payments export, in the order they
-# are tried; the first that exists is read.
-EXPORT_FILE_PATTERNS: tuple[str, ...] = (
-    "OP_DTL_GNRL_PGYR{year}_P01232026_01102026.csv",
-    "OP_DTL_GNRL_PGYR{year}_P06282024.csv",
-    "OP_DTL_GNRL_PGYR{year}.csv",
-)
-
-
-def find_year_file(paths: Sequence[str], year: int, patterns: Sequence[str] = EXPORT_FILE_PATTERNS) -> str:
-    """The first of ``patterns`` (formatted with ``year``) naming one of ``paths``."""
-    names = {p.rsplit("/", 1)[-1]: p for p in paths}
-    for pat in patterns:
-        name = pat.format(year=year)
-        if name in names:
-            return names[name]
-    raise FileNotFoundError(f"no export file for program year {year}")
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Files directly in ``folder``, from Spark's file index (any file system
-    Spark can read; no file is opened)."""
-    return spark.read.format("text").load(folder).inputFiles()
-
-
-def read_yearly_exports(spark: SparkSession, folder: str, years: Iterable[int],
-                        patterns: Sequence[str] = EXPORT_FILE_PATTERNS, multiline: bool = True) -> list[DataFrame]:
-    """One frame per program year, each read from its own export file with its
-    own header; a year with no matching file raises."""
-    files = list_files(spark, folder)
-    return [read_payment_csv(spark, find_year_file(files, y, patterns), multiline) for y in years]
-
-
 # --------------------------------------------------------- raw export lines
 
 # A quote opens a field only where the field starts; elsewhere it is plain text.
@@ -171,8 +103,8 @@ def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     ``block_lines`` lines, then over one row per block.  The record of a line is
     the latest record start at or before it, found the same way.
 
-    Returns ``file_name, first_line, text`` with one row per record; the text of
-    a record spanning lines keeps its line feeds.
+    Returns ``file_name, first_line, last_line, text`` with one row per record; the
+    text of a record spanning lines keeps its line feeds.
     """
     t = (lines
          .withColumn("text", F.decode("line_bytes", "ISO-8859-1"))
@@ -200,10 +132,33 @@ def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     t = t.join(last_start.select("file_name", "_block", "_start_before_block"), ["file_name", "_block"])
     t = t.withColumn("first_line", F.coalesce("_start_local", "_start_before_block"))
     return (t.groupBy("file_name", "first_line")
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_number", "text"))),
+             .agg(F.max("line_number").alias("last_line"),
+                  F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_number", "text"))),
                                            lambda s: s["text"]), "\n").alias("text")))
 
 
+def _data_records(lines: DataFrame, block_lines: int) -> DataFrame:
+    """The records after each file's header; lines of white space only, outside quotes, hold none."""
+    return assemble_records(lines, block_lines).filter((F.col("first_line") > 1) & F.col("text").rlike(r"\S"))
+
+
+def damaged_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
+    """Records that end inside a quoted field, or whose number of fields is not their header's.
+
+    One row each: where it stands, its ``problem``, its own and the expected number of
+    fields, and its text as it came.  A quote that is never closed takes in all
+    lines up to the end of its file, so payments may be lost in it."""
+    headers = lines.filter(F.col("line_number") == 1).select(
+        "file_name", F.size(_split_fields(F.decode("line_bytes", "ISO-8859-1"))).cast("long").alias("expected_fields"))
+    found = (_data_records(lines, block_lines).withColumn("fields", F.size(_split_fields(F.col("text"))).cast("long"))
+             .join(headers, "file_name"))
+    problem = (F.when(_leaves_open(F.col("text")), "unclosed quote")
+               .when(F.col("fields") > F.col("expected_fields"), "too many fields")
+               .when(F.col("fields") < F.col("expected_fields"), "too few fields"))
+    return found.withColumn("problem", problem).filter("problem is not null").select(
+        "file_name", "first_line", "last_line", "problem", "fields", "expected_fields", F.col("text").alias("raw_text"))
+
+
 def parse_export_lines(lines: DataFrame, years: Iterable[int] = (2021, 2022, 2023),
                        block_lines: int = 65536) -> DataFrame:
     """All parsed records of :func:`parse_export_layouts`, aligned by column name."""
@@ -269,9 +224,7 @@ def split_export_files(lines: DataFrame, years: Iterable[int] = (2021, 2022, 202
     for r in headers:
         layouts.setdefault(tuple(_split_header(r["h"])), []).append(r["file_name"])
 
-    # Blank physical lines hold no record.
-    records = (assemble_records(picked.drop("_year"), block_lines)
-               .filter((F.col("first_line") > 1) & (F.col("text") != ""))
+    records = (_data_records(picked.drop("_year"), block_lines)
                .select("file_name", "first_line", _split_fields(F.col("text")).alias("fields")))
     ensure_checkpoint_dir(lines.sparkSession)
     return ExportRecords(records.checkpoint(eager=True), layouts)

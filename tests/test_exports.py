@@ -51,23 +51,6 @@ def test_missing_year_raises(spark, data_root):
         exports.parse_export_lines(lines, (2021, 2019))
 
 
-def test_read_payment_csv(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "py2023.csv")
-    body = ('Record_ID,Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_Name,Contextual_Information,City\n'
-            '1,Acme Ren\xe9e,"said ""hi""",Austin\n'
-            '2,Acme,"two\nlines",Dallas\n'
-            '3,Acme,short\n'
-            '4,Acme,long,Fresno,extra,more\n')
-    with open(path, "wb") as fh:
-        fh.write(body.encode("latin-1"))
-    rows = {r.Record_ID: r for r in exports.read_payment_csv(spark, path).collect()}
-    assert sorted(rows) == ["1", "2", "3"]
-    assert rows["1"].Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_Name == "Acme Renée"
-    assert rows["1"].Contextual_Information == 'said "hi"'
-    assert rows["2"].Contextual_Information == "two\nlines"
-    assert rows["3"].City is None
-
-
 def test_union_by_name_renames_older_headers(spark):
     current = spark.createDataFrame([("1", "Ann", "Hand")],
                                     "Record_ID string, Covered_Recipient_First_Name string, "
@@ -102,20 +85,6 @@ def test_ingest_from_export_files_matches_reference_sql(spark, data_root):
     assert normalise(got) == normalise(want)
 
 
-def test_yearly_files_by_pattern(spark, scratch_dir):
-    # Made-up export files: 2022 under the older file name, 2023 under two names.
-    names = {"OP_DTL_GNRL_PGYR2022.csv": "Record_ID,Program_Year\n1,2022\n",
-             "OP_DTL_GNRL_PGYR2023_P06282024.csv": "Record_ID,Program_Year\n2,2023\n",
-             "OP_DTL_GNRL_PGYR2023.csv": "Record_ID,Program_Year\n3,2023\n"}
-    for name, body in names.items():
-        with open(os.path.join(scratch_dir, name), "w", encoding="latin-1") as fh:
-            fh.write(body)
-    frames = exports.read_yearly_exports(spark, scratch_dir, (2022, 2023))
-    assert [[r.Record_ID for r in f.collect()] for f in frames] == [["1"], ["2"]]
-    with pytest.raises(FileNotFoundError):
-        exports.read_yearly_exports(spark, scratch_dir, (2021,))
-
-
 def test_ingest_from_csv_files_round_trip(spark, data_root, scratch_dir):
     """Exports written as one Latin-1 CSV file per year and ingested from the
     files give the same staging rows as ingesting the table."""
@@ -130,8 +99,8 @@ def test_ingest_from_csv_files_round_trip(spark, data_root, scratch_dir):
          .option("emptyValue", "").csv(part))
         written = [f for f in os.listdir(part) if f.endswith(".csv")][0]
         os.makedirs(folder, exist_ok=True)
-        shutil.copyfile(os.path.join(part, written), os.path.join(folder, f"OP_DTL_GNRL_PGYR{year}.csv"))
-    frames = exports.read_yearly_exports(spark, folder, (2021, 2022, 2023))
+        shutil.copyfile(os.path.join(part, written), os.path.join(folder, f"payments_py{year}.csv"))
+    frames = exports.parse_export_layouts(exports.read_export_lines(spark, folder), (2021, 2022, 2023))
     from_files = ingest.staging_rows(frames)
     from_table = ingest.staging_rows(ingest.year_frames(general, (2021, 2022, 2023)))
     assert Counter(tuple(r) for r in from_files.collect()) == Counter(tuple(r) for r in from_table.collect())
