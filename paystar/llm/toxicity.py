@@ -145,12 +145,13 @@ def toxicity(text: Column, grammar: Grammar = Grammar()) -> Column:
     return score(text)
 
 
-def _new_stems(sample: DataFrame, least_rows: int = 3, least_share: float = 0.03) -> tuple[str, ...]:
+def _new_stems(sample: DataFrame, least_rows: int = 3, least_share: float = 0.03, most: int = 333) -> tuple[str, ...]:
     """Beginnings of words (4 to 8 letters) typical of toxic texts in which the grammar finds nothing.
 
     A stem counts if it is in ``least_share`` of these texts, in ``least_rows`` at
     least, and eight times as often as in harmless texts.  Stems also catch
-    inflected forms."""
+    inflected forms.  Only the ``most`` frequent are learned: rarer ones are often
+    names that copies of one toxic text share, and would flag harmless texts."""
     silent = F.forall("counts", lambda n: n == 0)
     missed = sample.filter((F.col("label") == 1) & silent).count()
     if missed < least_rows:
@@ -160,7 +161,8 @@ def _new_stems(sample: DataFrame, least_rows: int = 3, least_share: float = 0.03
     found = (sample.filter((F.col("label") == 0) | silent).select("label", F.explode(stems).alias("stem"))
              .groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
              .filter((F.col("toxic") >= max(least_rows, least_share * missed))
-                     & (F.col("harmless") * 8 <= F.col("toxic"))))
+                     & (F.col("harmless") * 8 <= F.col("toxic")))
+             .orderBy(F.desc("toxic"), "stem").limit(most))
     stems = {r.stem for r in found.collect()}
     return tuple(sorted(s for s in stems if not any(s[:n] in stems for n in range(4, len(s)))))
 
