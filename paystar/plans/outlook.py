@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paystar.operators.keys import ensure_checkpoint_dir
 from paystar.operators.medians import medians
 
 LIMIT = 3.5
@@ -42,9 +43,12 @@ def quota_forecast(fact: DataFrame, dim_company: DataFrame, dim_geography: DataF
     it otherwise.  Districts and months are few, whatever the size of the fact."""
     money = "decimal(24,2)"
     focal = dim_company.filter("is_focal").select("company_key")
-    monthly = (fact.filter(F.col("payment_year").between(year - 2, year)).join(F.broadcast(focal), "company_key")
+    monthly = (fact.select("company_key", "geo_key", "payment_year", "payment_month", "payment_usd")
+               .filter(F.col("payment_year").between(year - 2, year)).join(F.broadcast(focal), "company_key")
                .join(F.broadcast(dim_geography.select("geo_key", "sales_district")), "geo_key")
                .groupBy("sales_district", "payment_year", "payment_month").agg(F.sum("payment_usd").cast(money).alias("usd")))
+    ensure_checkpoint_dir(fact.sparkSession)
+    monthly = monthly.checkpoint()  # a few hundred rows, read several times below
     districts = monthly.filter(F.col("payment_year") < year).select("sales_district").distinct()
     months = F.explode(F.sequence(F.lit(0), F.lit(35))).alias("k")
     grid = (districts.select("sales_district", months)
