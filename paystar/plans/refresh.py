@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.config import DEFAULT_CONFIG, PipelineConfig
-from paystar.plans import ingest, measures, pages, quality, reports, star
+from paystar.plans import ingest, measures, outlook, pages, quality, reports, star
 from paystar.plans.quality import StarTables
 from paystar.sources import sinks
 
@@ -76,11 +76,7 @@ def _signature(frames: Sequence[DataFrame], cfg: PipelineConfig) -> str:
 
 def _done(spark: SparkSession, root: str, step: str, signature: str) -> bool:
     path = sinks.output_path(root, "_manifest", step)
-    try:
-        rows = spark.read.parquet(path).filter(F.col("signature") == signature).count()
-    except Exception:
-        return False
-    return rows > 0
+    return sinks.is_stored(spark, path) and not spark.read.parquet(path).filter(F.col("signature") == signature).isEmpty()
 
 
 def _mark(spark: SparkSession, root: str, step: str, signature: str, rows: int) -> None:
@@ -131,6 +127,13 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
     step("gold", gold_path, lambda: sinks.replace_table(measures.gold_rows(rows, cfg.focal_company), gold_path))
     gold = spark.read.parquet(gold_path)
 
+    # Reports that must not repeat payments read them matched on all surgeon columns.
+    full_path = sinks.star_path(star_root, "full_match_rows")
+    dims = star.Dimensions(tables.dim_company, tables.dim_geography, tables.dim_date, tables.dim_surgeon)
+    step("full_match_rows", full_path, lambda: sinks.replace_table(
+        star.star_rows(staging, dims, star.FULL), full_path, partition_by=["payment_year"]))
+    full = spark.read.parquet(full_path)
+
     # Measures that only add amounts and count rows read a small stored cube.
     cube_path = sinks.star_path(star_root, "payment_cube")
     step("payment_cube", cube_path, lambda: sinks.replace_table(measures.payment_cube(rows), cube_path))
@@ -143,6 +146,13 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
     monthly = reports.monthly_totals(rows, tables.dim_date, cfg.trend_years)
     report_frames: dict[str, Callable[[], DataFrame]] = {
         "surgeon_leaderboard": lambda: reports.surgeon_leaderboard(ranks, cfg.focal_company, cfg.leaderboard_size),
+        "surgeon_leaderboard_full_match": lambda: reports.surgeon_leaderboard(
+            reports.surgeon_ranks(reports.surgeon_summary(full.filter(F.col("company_name") == cfg.focal_company), cfg.report_year)),
+            cfg.focal_company, cfg.leaderboard_size),
+        "surgeon_account_changes": lambda: reports.account_changes(full, cfg.focal_company, cfg.trend_years),
+        "competitor_gap": lambda: reports.competitor_gap(monthly, cfg.company_labels(), cfg.focal_company),
+        "quota_forecast": lambda: outlook.quota_forecast(full, tables.dim_company, tables.dim_geography, cfg.report_year),
+        "unusual_payments": lambda: outlook.unusual_payments(staging),
         "surgeon_summary": lambda: reports.surgeon_summary(rows, cfg.report_year),
         "surgeon_rank_by_total": lambda: measures.surgeon_rank_by_total(rows),
         "surgeon_concentration": lambda: measures.surgeon_concentration(rows),

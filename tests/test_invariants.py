@@ -10,9 +10,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from paystar import jobs
-from paystar.plans import measures, pages, quality, reports, star
+from paystar.config import DEFAULT_CONFIG
+from paystar.plans import ingest, measures, pages, quality, reports, star
 from paystar.plans.refresh import run_refresh
-from paystar.plans import ingest
 from paystar.sources import sinks
 
 
@@ -86,8 +86,17 @@ def test_refresh_resumes_and_matches_direct_reports(spark, data_root, scratch_di
     staging = spark.read.parquet(sinks.staging_path(sinks.output_path(scratch_dir, "ingest")))
     rows = star.star_rows(staging, star.build_dimensions(staging))
     direct = reports.surgeon_leaderboard(reports.surgeon_ranks(reports.surgeon_summary(rows, 2023)))
-    stored = spark.read.parquet(sinks.output_path(scratch_dir, "reports", "surgeon_leaderboard"))
-    assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in direct.collect())
+    dims = star.build_dimensions(staging)
+    full = star.star_rows(staging, dims, star.FULL)
+    monthly = reports.monthly_totals(rows, dims.date)
+    expected = {
+        "surgeon_leaderboard": direct,
+        "surgeon_leaderboard_full_match": reports.surgeon_leaderboard(reports.surgeon_ranks(reports.surgeon_summary(full, 2023))),
+        "surgeon_account_changes": reports.account_changes(full, "Stryker", (2021, 2023)),
+        "competitor_gap": reports.competitor_gap(monthly, DEFAULT_CONFIG.company_labels(), "Stryker")}
+    for name, report in expected.items():
+        stored = spark.read.parquet(sinks.output_path(scratch_dir, "reports", name))
+        assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in report.collect()), name
 
 
 def test_measures_from_the_cube_equal_measures_from_rows(spark, data_root):
