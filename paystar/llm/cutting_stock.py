@@ -116,18 +116,22 @@ def solve(demand: dict[int, int], capacity: int, tolerance: float = TOLERANCE) -
     lengths = sorted(demand)
     row, supply = {n: i for i, n in enumerate(lengths)}, [demand[n] for n in lengths]
     cuts = np.array([len(powers(n)) - 1 for n in lengths], float)
-    matrix, basis, left = np.eye(len(lengths)), lengths[:], Counter(demand)
+    inverse, basis, left = np.eye(len(lengths)), lengths[:], Counter(demand)
     for pattern, times in fill_up(left, capacity):
         for n, k in pattern.items():
             left[n] -= k * times
         spent = next((row[n] for n in pattern if not left[n] and isinstance(basis[row[n]], int)), None)
-        if spent is not None:
-            basis[spent], matrix[:, spent] = pattern, 0
-            matrix[[row[n] for n in pattern], spent] = list(pattern.values())
-    inverse, costs = np.linalg.inv(matrix), np.where([isinstance(b, int) for b in basis], cuts, 0)
+        if spent is not None:  # none of the lengths used up before is in the pattern, so its column enters as it is
+            basis[spent] = pattern
+            inverse[spent] /= pattern[lengths[spent]]
+            there = np.flatnonzero(inverse[spent])
+            for n, k in pattern.items():
+                if row[n] != spent:
+                    inverse[row[n], there] -= k * inverse[spent, there]
+    costs = np.where([isinstance(b, int) for b in basis], cuts, 0)
     # Unequal fractions keep the method from going in circles between equal choices.
-    amount = np.maximum(inverse @ np.array(supply, float), 0) + 1e-4 * np.random.default_rng(1).random(len(lengths))
-    prices, before = costs @ inverse, np.inf
+    amount = np.maximum((inverse * np.array(supply, float)).sum(1), 0) + 1e-4 * np.random.default_rng(1).random(len(lengths))
+    prices, before = (costs[:, None] * inverse).sum(0), np.inf
     least = tolerance * (cuts @ supply)
     while costs @ amount > least and before - costs @ amount > least:
         before = costs @ amount
@@ -138,7 +142,7 @@ def solve(demand: dict[int, int], capacity: int, tolerance: float = TOLERANCE) -
             value = prices[rows] @ times - cost
             if value <= 1e-6:
                 continue
-            change = inverse[:, rows] @ times
+            change = (inverse[:, rows] * times).sum(1)
             falling = np.flatnonzero(change > 1e-7)
             out = falling[np.argmin(amount[falling] / change[falling])]
             step = amount[out] / change[out]
