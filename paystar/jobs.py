@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from paystar import config as C
 from paystar.config import DEFAULT_CONFIG, PipelineConfig
 from paystar.operators import clean
-from paystar.plans import increments, ingest, measures, outlook, pages, people, publications, quality, reports, star
+from paystar.plans import activity, increments, ingest, measures, outlook, pages, people, publications, quality, reports, star
 from paystar.plans.refresh import run_refresh
 from paystar.sources import exports, sinks
 
@@ -512,6 +512,22 @@ def surgeon_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.account_changes(rows, CFG.focal_company, CFG.trend_years)
 
 
+def surgeons_for_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct surgeons paid per company in each month, quarter, year and run of twelve months.
+
+    Merged from monthly sets of surgeons, which are stored."""
+    _, _, rows = _star(spark, data_dir, star.FULL)
+    path = sinks.output_path(output_root(spark, "surgeons_for_period"), "monthly_sets")
+    sinks.replace_table(activity.monthly_surgeon_sets(rows), path)
+    return activity.surgeons_for_period(spark.read.parquet(path), activity.reporting_periods(spark, CFG.trend_years))
+
+
+def relationship_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of months in which a company paid a surgeon."""
+    _, _, rows = _star(spark, data_dir, star.FULL)
+    return activity.relationship_spells(rows)
+
+
 # ---------------------------------------------------------------- measures
 
 def territory_scorecard_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,6 +542,12 @@ def territory_scorecard_district(spark: SparkSession, data_dir: str) -> DataFram
     return measures.territory_scorecard(rows, CFG.focal_company, "sales_district")
 
 
+def territory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal company's yearly totals per state, district and region and overall."""
+    _, _, rows = _star(spark, data_dir)
+    return activity.territory_totals(rows, CFG.focal_company)
+
+
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company-year's payments by payment type, with shares."""
     _, _, rows = _star(spark, data_dir)

@@ -87,22 +87,22 @@ def null_audit(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG, top: int |
     return out if top is None else out.limit(top)
 
 
-def ingest_funnel(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+def ingest_funnel(frames: Sequence[DataFrame], cfg: PipelineConfig = DEFAULT_CONFIG,
+                  kept: DataFrame | None = None) -> DataFrame:
     """Rows read, kept by the filters and removed by validation, per program
-    year and overall (source_year 'ALL')."""
-    per_year = []
-    for f in frames:
-        kept = clean.maker_predicate(f, cfg) & clean.specialty_predicate(f, cfg)
-        cols = clean.clean_columns(f, cfg)
-        lo, hi = cfg.valid_years
-        valid = (cols["payment_usd"].isNotNull() & (cols["payment_usd"] > 0)
-                 & cols["payment_date"].isNotNull() & (F.length(cols["state"]) == 2)
-                 & cols["payment_year"].between(lo, hi))
-        per_year.append(f.groupBy(F.col(C.PROGRAM_YEAR).alias("source_year")).agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(kept).alias("rows_kept"),
-            F.count_if(kept & ~F.coalesce(valid, F.lit(False))).alias("rows_invalid")))
-    years = union_all(per_year).groupBy("source_year").agg(
+    year and overall (source_year 'ALL').
+
+    Of the exports themselves only the year column is counted; ``kept`` may pass
+    rows already filtered."""
+    rows = kept if kept is not None else orthopedic_rows(frames, cfg)
+    year, none = F.col(C.PROGRAM_YEAR).alias("source_year"), F.lit(0).cast("long")
+    cleaned = rows.select(year, *[c.alias(n) for n, c in clean.clean_columns(rows, cfg).items()])
+    valid = F.coalesce(clean.valid_payment_predicate(cfg), F.lit(False))
+    counts = [f.groupBy(year).agg(F.count(F.lit(1)).alias("rows_read"), none.alias("rows_kept"), none.alias("rows_invalid"))
+              for f in frames]
+    counts.append(cleaned.groupBy("source_year").agg(none.alias("rows_read"), F.count(F.lit(1)).alias("rows_kept"),
+                                                     F.count_if(~valid).alias("rows_invalid")))
+    years = union_all(counts).groupBy("source_year").agg(
         F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"),
         F.sum("rows_invalid").alias("rows_invalid"))
     total = years.agg(F.lit("ALL").alias("source_year"), F.sum("rows_read").alias("rows_read"),
@@ -204,9 +204,10 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
         # The clean CSV is exported from the stored table, not cleaned again.
         stored_staging = staging.sparkSession.read.parquet(path).select(*C.STAGING_COLUMNS)
         sinks.write_csv(sinks.as_text(stored_staging), sinks.output_path(target_root, "processed", "clean_payments"))
-        # The label distributions read the persisted filtered rows, not the exports.
+        # These reports read the persisted filtered rows, not the exports; the funnel also counts the exports' rows.
         for name, df in (("company_distribution", company_distribution(frames, cfg, kept)),
-                         ("payment_type_distribution", payment_type_distribution(frames, cfg, kept))):
+                         ("payment_type_distribution", payment_type_distribution(frames, cfg, kept)),
+                         ("funnel", ingest_funnel(frames, cfg, kept))):
             sinks.write_csv(df, sinks.output_path(target_root, "reports", name))
     finally:
         kept.unpersist()
@@ -216,11 +217,11 @@ def run_ingest(frames: Sequence[DataFrame], target_root: str,
         staging=stored, rows_loaded=rows,
         null_audit=sinks.read_csv_text(spark, audit_path, ["column", "null_pct"]).select(
             "column", F.col("null_pct").cast("double").alias("null_pct")),
-        funnel=ingest_funnel(frames, cfg), summary=ingest_summary(stored),
+        funnel=read_funnel(spark, target_root), summary=ingest_summary(stored),
         top_companies=top_companies(stored),
         company_distribution=read_report(spark, target_root, "company_distribution", "company_name"),
         payment_type_distribution=read_report(spark, target_root, "payment_type_distribution", "payment_type"))
-    for name in ("funnel", "summary", "top_companies"):
+    for name in ("summary", "top_companies"):
         sinks.write_csv(getattr(run, name), sinks.output_path(target_root, "reports", name))
     return run
 
@@ -256,5 +257,13 @@ def read_report(spark, root: str, name: str, label: str) -> DataFrame:
     return df.select(label, F.col("rows").cast("long").alias("rows"))
 
 
+def read_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The stored funnel, with its counts and percentages typed back."""
+    types = {"source_year": "string", "rows_read": "long", "rows_kept": "long", "pct_kept": "double",
+             "rows_invalid": "long", "pct_invalid": "double"}
+    df = sinks.read_csv_text(spark, sinks.output_path(root, "reports", "funnel"), list(types))
+    return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()])
+
+
 def staging_session(frames: Sequence[DataFrame]):
     return frames[0].sparkSession

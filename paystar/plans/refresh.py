@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.config import DEFAULT_CONFIG, PipelineConfig
-from paystar.plans import ingest, measures, outlook, pages, quality, reports, star
+from paystar.plans import activity, ingest, measures, outlook, pages, quality, reports, star
 from paystar.plans.quality import StarTables
 from paystar.sources import sinks
 
@@ -139,6 +139,10 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
     step("payment_cube", cube_path, lambda: sinks.replace_table(measures.payment_cube(rows), cube_path))
     cube = spark.read.parquet(cube_path)
 
+    sets_path = sinks.star_path(star_root, "monthly_surgeon_sets")
+    step("monthly_surgeon_sets", sets_path, lambda: sinks.replace_table(activity.monthly_surgeon_sets(full), sets_path))
+    sets = spark.read.parquet(sets_path)
+
     ranks_path = sinks.output_path(root, "reports", "surgeon_ranks")
     step("surgeon_ranks", ranks_path, lambda: sinks.replace_table(
         reports.surgeon_ranks(reports.surgeon_summary(rows, cfg.report_year)), ranks_path))
@@ -150,6 +154,9 @@ def run_refresh(spark: SparkSession, frames: Sequence[DataFrame], root: str,
             reports.surgeon_ranks(reports.surgeon_summary(full.filter(F.col("company_name") == cfg.focal_company), cfg.report_year)),
             cfg.focal_company, cfg.leaderboard_size),
         "surgeon_account_changes": lambda: reports.account_changes(full, cfg.focal_company, cfg.trend_years),
+        "surgeons_for_period": lambda: activity.surgeons_for_period(sets, activity.reporting_periods(spark, cfg.trend_years)),
+        "relationship_spells": lambda: activity.relationship_spells(full),
+        "territory_totals": lambda: activity.territory_totals(rows, cfg.focal_company),
         "competitor_gap": lambda: reports.competitor_gap(monthly, cfg.company_labels(), cfg.focal_company),
         "quota_forecast": lambda: outlook.quota_forecast(full, tables.dim_company, tables.dim_geography, cfg.report_year),
         "unusual_payments": lambda: outlook.unusual_payments(staging),
