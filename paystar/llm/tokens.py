@@ -6,10 +6,10 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 _CACHED_WORDS = 300_000
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÄÈÉÊÍÑÓÖÚÜßàáâäçèéêëíîïñóôöùúûü"
-_PLAIN = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
 class WordEncoder:
@@ -18,7 +18,8 @@ class WordEncoder:
     Texts repeat their words, so those used since the store was last full are
     kept, and those of the time before.  Words of common letters go straight to
     the tokenizer's model: neither its normalizer nor its splitting rules change
-    them beyond one fixed replacement a letter.  All others take the whole way."""
+    them beyond one fixed replacement a letter.  Marks behind such a word are
+    encoded on their own.  All others take the whole way."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -28,7 +29,9 @@ class WordEncoder:
         units = {c: self._units(c) for c in _LETTERS}
         if self._units(_LETTERS) == ["".join(u[0] for u in units.values())]:
             self.letters = {ord(c): u[0] for c, u in units.items()}
-        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ".,"}
+        # Marks that the tokenizer always parts from the letters before them.
+        marks = [re.escape(m) for m in punctuation if self._units(f"a{m}{m}") == self._units("a") + self._units(m + m)]
+        self.plain = re.compile(f"([{_LETTERS}]+)((?:{'|'.join(marks)})*)").fullmatch
 
     def _units(self, text: str) -> list[str]:
         """The pieces that the tokenizer hands to its model."""
@@ -36,23 +39,29 @@ class WordEncoder:
         text = t.normalizer.normalize_str(text) if t.normalizer else text
         return [unit for unit, _ in t.pre_tokenizer.pre_tokenize_str(text)] if t.pre_tokenizer else [text]
 
+    def _whole(self, text: str) -> bytes:
+        """The ids of a text that takes the tokenizer's whole way."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _learn(self, words: set[str]) -> None:
-        known, older, plain, tokenize = self.recent, self.older, _PLAIN.fullmatch, self.model.tokenize
+        known, older, tokenize = self.recent, self.older, self.model.tokenize
         for word in words:
             ids = older.get(word)
             if ids is None:
-                found = plain(word) if self.letters else None
+                found = self.plain(word) if self.letters else None
                 if not found:
-                    ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+                    ids = self._whole(word)
                 else:
-                    stem, mark = found.groups()
+                    stem, marks = found.groups()
                     stem = stem.lower()
                     ids = known.get(stem) or older.get(stem)
                     if ids is None:
                         ids = array("I", [t.id for t in tokenize(stem.translate(self.letters))]).tobytes()
                         known[stem] = ids
-                    if mark:
-                        ids += self.marks[mark]
+                    if marks:
+                        end = known.get(marks) or older.get(marks) or self._whole(marks)
+                        known[marks] = end
+                        ids += end
             known[word] = ids
 
     def encode(self, text: str | None) -> bytes:

@@ -24,7 +24,7 @@ def test_words_encode_as_whole_texts_do():
     plain = Tokenizer.from_file(queries.tokenizer_file())
     pick = random.Random(4)
     pieces = ["a", "É", "É", " ", "\n", "'s", "é", "́", "\x1c", "\x85", " ", "<|endoftext|>", "<|EndOfText|>", "12",
-              "Σ", "!", ".", ",", "\t", "😀", "ß", "İ", "THE", "Ü", "Å", "ÿ"]
+              "Σ", "!", ".", ",", "%%%", "-", "'", "<|", "_", "\t", "😀", "ß", "İ", "THE", "Ü", "Å", "ÿ"]
     for _ in range(5000):
         text = "".join(pick.choices(pieces, k=pick.randint(0, 20)))
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
