@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -226,17 +227,19 @@ def _rests(text: Column, tokenizer_file: str, capacity: int, end_id: int) -> Col
         starts = np.cumsum([0, *sizes]).tolist()
         return [zlib.crc32(ids)] + [zlib.crc32(ids[4 * s:4 * (s + n)]) for s, n in zip(starts, sizes) if len(sizes) > 1]
 
-    @F.pandas_udf("array<struct<start:long,length:int,doc_tokens:long,crcs:array<long>>>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    piece = pa.struct({"start": pa.int64(), "length": pa.int32(), "doc_tokens": pa.int64(), "crcs": pa.list_(pa.int64())})
+
+    @F.arrow_udf("array<struct<start:long,length:int,doc_tokens:long,crcs:array<long>>>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(definition)
         for texts in batches:
             out = []
-            for text in texts:
-                ids = encoder.encode(text) + end
+            for ids in encoder.encode_all(texts):
+                ids += end
                 parts = [ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)]
                 out.append([{"start": k * capacity, "length": len(p) // 4, "doc_tokens": len(ids) // 4, "crcs": checksums(p)}
                             for k, p in enumerate(parts)])
-            yield pd.Series(out, dtype=object)
+            yield pa.array(out, pa.list_(piece))
     return cut(text)
 
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +35,20 @@ def token_pieces(text: Column, tokenizer_file: str, capacity: int, end_id: int =
         definition = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    piece = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
+
+    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = word_encoder(definition)
         for texts in batches:
             out = []
-            for text in texts:
-                ids = tokenizer.encode(text) + end
+            for ids in tokenizer.encode_all(texts):
+                ids += end
                 cuts = range(0, len(ids), 4 * capacity)
                 parts = [ids[at:at + 4 * capacity] for at in cuts]
                 out.append([{"piece": k, "start": k * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
                             for k, p in enumerate(parts)])
-            yield pd.Series(out, dtype=object)
+            yield pa.array(out, pa.list_(piece))
     return cut(text)
 
 

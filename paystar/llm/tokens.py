@@ -5,15 +5,22 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _CACHED_WORDS = 300_000
+_SLICE_BYTES = 4_000_000
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÄÈÉÊÍÑÓÖÚÜßàáâäçèéêëíîïñóôöùúûü"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes many texts at once, each distinct word a single time.
 
     Texts repeat their words, so those used since the store was last full are
     kept, and those of the time before.  Words of common letters go straight to
@@ -31,7 +38,8 @@ class WordEncoder:
             self.letters = {ord(c): u[0] for c, u in units.items()}
         # Marks that the tokenizer always parts from the letters before them.
         marks = [re.escape(m) for m in punctuation if self._units(f"a{m}{m}") == self._units("a") + self._units(m + m)]
-        self.plain = re.compile(f"([{_LETTERS}]+)((?:{'|'.join(marks)})*)").fullmatch
+        plain = f"(?P<stem>[{_LETTERS}]+)(?P<marks>(?:{'|'.join(marks)})*)" if self.letters else "(?P<stem>)(?P<marks>)"
+        self.parts = f"^(?:{plain}|(?P<other>.*))$"
 
     def _units(self, text: str) -> list[str]:
         """The pieces that the tokenizer hands to its model."""
@@ -43,35 +51,43 @@ class WordEncoder:
         """The ids of a text that takes the tokenizer's whole way."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        known, older, tokenize = self.recent, self.older, self.model.tokenize
-        for word in words:
-            ids = older.get(word)
+    def _stem(self, text: str) -> bytes:
+        """The ids of common lower-case letters."""
+        return array("I", [t.id for t in self.model.tokenize(text.translate(self.letters))]).tobytes()
+
+    def _look_up(self, texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        """The ids of every text, where only distinct texts that are not in the store are encoded."""
+        coded, recent, older, found = texts.dictionary_encode(), self.recent, self.older, []
+        for text in coded.dictionary.to_numpy(zero_copy_only=False):
+            ids = recent.get(text)
             if ids is None:
-                found = self.plain(word) if self.letters else None
-                if not found:
-                    ids = self._whole(word)
-                else:
-                    stem, marks = found.groups()
-                    stem = stem.lower()
-                    ids = known.get(stem) or older.get(stem)
-                    if ids is None:
-                        ids = array("I", [t.id for t in tokenize(stem.translate(self.letters))]).tobytes()
-                        known[stem] = ids
-                    if marks:
-                        end = known.get(marks) or older.get(marks) or self._whole(marks)
-                        known[marks] = end
-                        ids += end
-            known[word] = ids
+                ids = older.get(text)
+                recent[text] = ids = encode(text) if ids is None else ids
+            found.append(ids)
+        return pa.array(found, pa.large_binary()).take(coded.indices)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        given = pc.fill_null(texts.cast(pa.large_string()), "")
+        split = pc.split_pattern(pc.replace_substring(given, "\n", " "), " ")
+        words, nothing = split.flatten().dictionary_encode(), pa.scalar(b"", pa.large_binary())
+        stem, marks, other = pc.extract_regex(words.dictionary, self.parts).flatten()
+        ids = pc.binary_join_element_wise(self._look_up(pc.utf8_lower(stem), self._stem), self._look_up(marks, self._whole),
+                                          self._look_up(other, self._whole), nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), nothing)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as unsigned 32-bit numbers; none for a null one."""
+        # In slices, as the words and ids of a slice take several times its own memory.
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+            if len(self.recent) > _CACHED_WORDS:
+                self.recent, self.older = {}, self.recent
+            for ids in self._encode(texts.slice(start, end - start)):
+                yield ids.as_py()
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a text as unsigned 32-bit numbers; none for a null one."""
-        parts = (text or "").replace("\n", " ").split(" ")
-        if len(self.recent) > _CACHED_WORDS:
-            self.recent, self.older = {}, self.recent
-        if new := {p for p in parts if p not in self.recent}:
-            self._learn(new)
-        return b"".join(map(self.recent.__getitem__, parts))
+        """The ids of a single text."""
+        return next(self.encode_all(pa.array([text], pa.string())))
 
 
 @lru_cache(maxsize=1)

@@ -5,10 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from paystar.llm import queries
+from paystar.llm import queries, tokens
 from paystar.llm.cutting_stock import Plan, best_patterns, choose_patterns, fill_up, pack_exactly, powers
 from paystar.llm.tokens import WordEncoder
 
@@ -30,6 +31,31 @@ def test_words_encode_as_whole_texts_do():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encode_together_as_they_do_alone(monkeypatch):
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        own = WordEncoder(file.read())
+    plain = Tokenizer.from_file(queries.tokenizer_file())
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 64)
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 3)
+    pick = random.Random(5)
+    texts = [None if k % 9 == 4 else " ".join(pick.choices(["The", "the,", "Élan", "a-b", "x@y.z", "\n", "", "12", "don't"], k=k % 40))
+             for k in range(300)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(pa.array(texts))]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(own.encode_all(pa.array([], pa.string()))) == [] and list(own.encode_all(pa.array([None, None], pa.string()))) == [b"", b""]
+
+
+def test_a_word_of_many_texts_is_encoded_once(monkeypatch):
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        own = WordEncoder(file.read())
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 3)
+    seen, encode = Counter(), own._stem
+    monkeypatch.setattr(own, "_stem", lambda word: seen.update([word]) or encode(word))
+    words = [a + b for a in "abcdefgh" for b in "rstuvw"]
+    list(own.encode_all(pa.array([f"{w} {w.upper()}, {w}!" for w in words * 3])))
+    assert {w: seen[w] for w in words} == dict.fromkeys(words, 1)
+
+
 def test_knapsack_finds_the_most_valuable_pattern():
     pick = random.Random(2)
     for _ in range(50):
