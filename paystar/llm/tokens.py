@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CACHED_WORDS = 300_000
-_SLICE_BYTES = 4_000_000
+#: A store of words is full at either: so many words, or so many characters and bytes of ids.
+_CACHED_WORDS, _CACHED_SIZE = 100_000, 8_000_000
+_SLICE_BYTES = 1_000_000
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÄÈÉÊÍÑÓÖÚÜßàáâäçèéêëíîïñóôöùúûü"
 
 
@@ -23,7 +24,8 @@ class WordEncoder:
     """Encodes many texts at once, each distinct word a single time.
 
     Texts repeat their words, so those used since the store was last full are
-    kept, and those of the time before.  Words of common letters go straight to
+    kept, and those of the time before.  The store's size is bounded as well as its
+    number of words, as a whole text without blanks is a single word.  Words of common letters go straight to
     the tokenizer's model: neither its normalizer nor its splitting rules change
     them beyond one fixed replacement a letter.  Marks behind such a word are
     encoded on their own.  All others take the whole way."""
@@ -31,7 +33,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self.tokenizer, self.recent, self.older = Tokenizer.from_str(definition), {}, {}
+        self.tokenizer, self.recent, self.older, self.stored = Tokenizer.from_str(definition), {}, {}, 0
         self.model, self.letters = self.tokenizer.model, {}
         units = {c: self._units(c) for c in _LETTERS}
         if self._units(_LETTERS) == ["".join(u[0] for u in units.values())]:
@@ -63,6 +65,7 @@ class WordEncoder:
             if ids is None:
                 ids = older.get(text)
                 recent[text] = ids = encode(text) if ids is None else ids
+                self.stored += len(text) + len(ids)
             found.append(ids)
         return pa.array(found, pa.large_binary()).take(coded.indices)
 
@@ -80,10 +83,11 @@ class WordEncoder:
         # In slices, as the words and ids of a slice take several times its own memory.
         part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // _SLICE_BYTES
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
-            if len(self.recent) > _CACHED_WORDS:
-                self.recent, self.older = {}, self.recent
+            if len(self.recent) > _CACHED_WORDS or self.stored > _CACHED_SIZE:
+                self.recent, self.older, self.stored = {}, self.recent, 0
             for ids in self._encode(texts.slice(start, end - start)):
                 yield ids.as_py()
+        pa.default_memory_pool().release_unused()  # the process lives on, and other work follows in it
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a single text."""

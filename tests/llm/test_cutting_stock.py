@@ -56,6 +56,16 @@ def test_a_word_of_many_texts_is_encoded_once(monkeypatch):
     assert {w: seen[w] for w in words} == dict.fromkeys(words, 1)
 
 
+def test_texts_without_blanks_do_not_fill_the_memory(monkeypatch):
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        own = WordEncoder(file.read())
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 1000)
+    monkeypatch.setattr(tokens, "_CACHED_SIZE", 10_000, raising=False)
+    list(own.encode_all(pa.array([f"{k}-" * 100 for k in range(1000)])))
+    # Two stores, each of which a last slice may take over its size.
+    assert sum(len(text) + len(ids) for store in (own.recent, own.older) for text, ids in store.items()) < 40_000
+
+
 def test_knapsack_finds_the_most_valuable_pattern():
     pick = random.Random(2)
     for _ in range(50):
